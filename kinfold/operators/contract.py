@@ -118,17 +118,17 @@ def contract_events(accounts: DataFrame, relations: DataFrame, addresses: DataFr
 
 
 def event_messages(documents: DataFrame, event_id: Column | None = None,
-                   event_time: Column | None = None) -> DataFrame:
+                   event_time: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Keyed messages ``key, value`` for documents with an ``event_key`` and ``payload_json``.
 
     ``value`` is the whole event {eventHeader, keys, payload}.  The header id
     is a random UUID per row and the time the query start, unless given.
     Oversized documents (null payload) get a null value and must be reported,
-    not published.
+    not published.  Columns named in ``keep`` are carried along.
     """
     head = to_compact_json(F.struct(
         cells.event_header(event_id, event_time).alias("eventHeader"),
         cells.event_keys(F.col("event_key")).alias("keys"),
     ))
     value = F.when(F.col("payload_json").isNotNull(), add_member(head, "payload", F.col("payload_json")))
-    return documents.select(F.col("event_key").alias("key"), value.alias("value"))
+    return documents.select(*keep, F.col("event_key").alias("key"), value.alias("value"))

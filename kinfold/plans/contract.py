@@ -1,10 +1,24 @@
-"""Contract event jobs over a folder of Parquet tables."""
+"""Contract event jobs over a folder of Parquet tables.
+
+Each public function takes ``(spark, folder)`` and returns a DataFrame; the
+folder holds ``accounts``, ``party_relations`` and ``party_addresses`` (and,
+for some jobs, other tables) as Parquet.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kinfold.functions import cells
+from kinfold.functions.json import to_compact_json
 from kinfold.operators import contract as ops
+from kinfold.operators.nesting import JOIN_TYPES, join_tables, prefixed
+from kinfold.operators.ordering import with_positions
+from kinfold.session import new_work_path
+from kinfold.sinks import json_lines
 from kinfold.sources import tables
 
 
@@ -21,3 +35,259 @@ def contract_events(spark: SparkSession, folder: str) -> DataFrame:
 def contract_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed message frame handed to the topic writer: ``key, value``."""
     return ops.event_messages(ops.contract_documents(*_inputs(spark, folder)))
+
+
+# --- the building blocks, one frame each -------------------------------------------------
+
+
+def event_header(spark: SparkSession, folder: str) -> DataFrame:
+    """Header fields per account row: random id, fixed type and version, one run time."""
+    header = cells.event_header()
+    return tables.accounts(spark, folder).select(
+        F.col("account_id").cast("string").alias("event_key"),
+        header["eventIdentifier"].alias("event_identifier"),
+        header["eventType"].alias("event_type"),
+        header["MajorSchemaVersion"].alias("major_version"),
+        header["MinorSchemaVersion"].alias("minor_version"),
+        header["eventDateTime"].alias("event_time"),
+    )
+
+
+def event_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The business key of each account row as a one-element name/value array."""
+    key = F.col("account_id").cast("string")
+    return tables.accounts(spark, folder).select(
+        key.alias("event_key"), to_compact_json(cells.event_keys(key)).alias("keys_json"))
+
+
+def change_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Scalar account attributes wrapped as INSERT cells."""
+    def cell(c):
+        return to_compact_json(cells.change_cell(c))
+    return tables.accounts(spark, folder).select(
+        F.col("account_id").cast("string").alias("event_key"),
+        cell(F.col("account_id").cast("string")).alias("id_cell"),
+        cell(F.col("source_sys")).alias("source_cell"),
+        cell(F.col("account_start_date")).alias("start_cell"),
+        cell(F.col("branch_code")).alias("branch_cell"),
+        cell(F.col("country")).alias("country_cell"),
+    )
+
+
+def title_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The tagged title-line array cell and its length per account row."""
+    titles = cells.title_lines(F.col("legal_title_1"), F.col("legal_title_2"))
+    return tables.accounts(spark, folder).select(
+        F.col("account_id").cast("string").alias("event_key"),
+        to_compact_json(cells.change_cell(titles)).alias("title_cell"),
+        F.size(titles).alias("title_count"),
+    )
+
+
+def tax_identifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Tax id type and value as one cell per account row."""
+    tax = cells.tax_identifier(F.col("tax_id_type"), F.col("tax_id"))
+    return tables.accounts(spark, folder).select(
+        F.col("account_id").cast("string").alias("event_key"),
+        to_compact_json(cells.change_cell(tax)).alias("tax_cell"),
+    )
+
+
+def optional_address(spark: SparkSession, folder: str) -> DataFrame:
+    """The address cell of each address row, null without address line 1."""
+    return tables.party_addresses(spark, folder).select(
+        "party_id", to_compact_json(ops.address_cell()).alias("address_cell"))
+
+
+def party_relation_elements(spark: SparkSession, folder: str) -> DataFrame:
+    """One encoded child element per relation and matching address."""
+    _, relations, addresses = _inputs(spark, folder)
+    return ops.relation_elements(relations, addresses).select("account_id", "party_id", "element_json")
+
+
+def join_party_address(spark: SparkSession, folder: str) -> DataFrame:
+    """Relations with their parties' address columns; relations without an address kept."""
+    _, relations, addresses = _inputs(spark, folder)
+    return ops.relations_with_addresses(relations, addresses)
+
+
+def nest_party_relations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's ordered relation elements as one JSON array."""
+    _, relations, addresses = _inputs(spark, folder)
+    return ops.nested_relations(relations, addresses).select("account_id", "relation_count", "relations_json")
+
+
+def join_account_parties(spark: SparkSession, folder: str) -> DataFrame:
+    """Account rows with their nested relations; null (not empty) without relations."""
+    docs = ops.contract_documents(*_inputs(spark, folder))
+    nested_json = F.when(F.col("relation_count").isNotNull(),
+                         F.get_json_object("payload_json", "$.partyRelations"))
+    return docs.select("event_key", "load_date", "relation_count", nested_json.alias("relations_json"))
+
+
+def join_tables_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts joined to party relations on account id under every join type, labelled."""
+    left = prefixed(tables.accounts(spark, folder).select("account_id", "load_date"), "left_")
+    right = prefixed(tables.party_relations(spark, folder).select("account_id", "party_id", "load_date"), "right_")
+    frames = []
+    for join_type in JOIN_TYPES:
+        joined = join_tables(left, right, ["left_account_id"], ["right_account_id"], join_type)
+        if join_type in ("semi", "anti"):
+            joined = joined.select("*", *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right.columns])
+        frames.append(joined.select(
+            F.lit(join_type).alias("join_type"), "left_account_id", "left_load_date",
+            "right_account_id", "right_party_id", "right_load_date"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def source_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of each source table, duplicates and null keys included."""
+    counts = [
+        tables.read_table(spark, folder, name).agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("source"), "rows")
+        for name in ("accounts", "party_relations", "party_addresses")
+    ]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
+def sort_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Events ranked by numeric account id, null ids first."""
+    docs = ops.contract_documents(*_inputs(spark, folder)).select("account_id", "event_key")
+    return with_positions(docs, [F.col("account_id").asc_nulls_first()]).select("position", "event_key")
+
+
+def sort_by_event_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Events ranked by the text of their key (code point order), null keys first."""
+    docs = ops.contract_events(*_inputs(spark, folder)).select("event_key")
+    return with_positions(docs, [F.col("event_key").asc_nulls_first()]).select("position", "event_key")
+
+
+# --- restricted and summarized runs ----------------------------------------------------------
+
+DEFAULT_LOAD_DATE = dt.date(2024, 1, 1)
+
+
+def events_for_load_date(accounts: DataFrame, relations: DataFrame, addresses: DataFrame,
+                         load_date: dt.date) -> DataFrame:
+    """Events of one delivery: all three inputs restricted to ``load_date`` first."""
+    def on_date(df):
+        return df.where(F.col("load_date") == F.lit(load_date))
+    return ops.contract_events(on_date(accounts), on_date(relations), on_date(addresses))
+
+
+def contract_events_for_load_date(spark: SparkSession, folder: str,
+                                  load_date: dt.date = DEFAULT_LOAD_DATE) -> DataFrame:
+    """Events built only from rows delivered on ``load_date`` (filters reach the scans)."""
+    return events_for_load_date(*_inputs(spark, folder), load_date)
+
+
+def active_contract_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Events of active accounts only; relations and addresses are not filtered."""
+    accounts, relations, addresses = _inputs(spark, folder)
+    return ops.contract_events(accounts.where(F.col("active_ind") == 1), relations, addresses)
+
+
+def contract_event_counts_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per source system and load date, and how many carry relations."""
+    docs = ops.contract_documents(*_inputs(spark, folder))
+    return docs.groupBy("source_sys", "load_date").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count("relation_count").alias("with_relations"),
+        F.coalesce(F.sum("relation_count"), F.lit(0)).cast("long").alias("relation_elements"),
+    )
+
+
+def message_size_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Payload sizes per source system, for topic capacity planning."""
+    docs = ops.contract_documents(*_inputs(spark, folder))
+    return docs.groupBy("source_sys").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum("payload_bytes").cast("long").alias("total_bytes"),
+        F.max("payload_bytes").cast("long").alias("max_bytes"),
+        F.max(F.coalesce("relation_count", F.lit(0))).cast("long").alias("max_relations"),
+    )
+
+
+BROKER_MESSAGE_LIMIT = 1_000_000
+
+
+def oversized_events(documents: DataFrame, limit: int = BROKER_MESSAGE_LIMIT) -> DataFrame:
+    """Events whose payload, sized without building it, is over ``limit`` bytes."""
+    return documents.where(F.col("payload_bytes") > F.lit(limit)).select(
+        "event_key", "payload_bytes", F.coalesce("relation_count", F.lit(0)).cast("long").alias("relation_count"))
+
+
+def oversized_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Events too large for the broker: reported, never truncated or split."""
+    return oversized_events(ops.contract_documents(*_inputs(spark, folder)))
+
+
+REVIEW_FRACTION = 0.01
+REVIEW_SEED = 20240101
+
+
+def review_sample(spark: SparkSession, folder: str, fraction: float = REVIEW_FRACTION,
+                  seed: int = REVIEW_SEED) -> DataFrame:
+    """A repeatable Bernoulli sample of events, with their source system."""
+    docs = ops.contract_documents(*_inputs(spark, folder))
+    return docs.select("source_sys", "event_key", "payload_json").sample(fraction=fraction, seed=seed)
+
+
+# --- sinks -------------------------------------------------------------------------------------
+
+
+def write_events(documents: DataFrame, path: str, event_time: dt.datetime | None = None,
+                 partition_by: tuple[str, ...] = ()) -> None:
+    """Write full events (header, keys, payload) as JSON Lines into ``path``.
+
+    Documents over the size limit (null payload) are left out; report them
+    with ``oversized_events``.  ``event_time`` fixes the header time of the
+    run; by default it is the write's start.  With ``partition_by`` only the
+    partition folders written are replaced.
+    """
+    when = F.lit(event_time).cast("timestamp") if event_time is not None else None
+    kept = documents.where(F.col("payload_json").isNotNull())
+    msgs = ops.event_messages(kept, event_time=when, keep=partition_by)
+    json_lines.write_lines(msgs, path, partition_by=partition_by)
+
+
+def read_events(spark: SparkSession, path: str) -> DataFrame:
+    """Event lines of a JSON Lines folder with their key and payload text."""
+    lines = json_lines.read_lines(spark, path)
+    return lines.select(json_lines.event_key_of(F.col("value")).alias("event_key"),
+                        json_lines.payload_of(F.col("value")).alias("payload_json"),
+                        F.col("value").alias("line"))
+
+
+def sink_events_json(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write the events to a JSON Lines folder (replacing it) and read the lines back."""
+    out = path or new_work_path(spark, "contract-events")
+    write_events(ops.contract_documents(*_inputs(spark, folder)), out)
+    return read_events(spark, out).select("event_key", "line")
+
+
+def events_by_load_date_folders(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write events into one folder per load date, then count each folder's events."""
+    out = path or new_work_path(spark, "events-by-load-date")
+    write_events(ops.contract_documents(*_inputs(spark, folder)), out, partition_by=("load_date",))
+    written = spark.read.text(out)  # partition discovery restores load_date
+    key = json_lines.event_key_of(F.col("value"))
+    return written.groupBy(F.col("load_date").cast("date").alias("load_date")).agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct(key).alias("distinct_keys"))
+
+
+def json_roundtrip_check(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Events before writing versus events read back; lists unmatched copies (none when correct)."""
+    from kinfold.operators.topic import multiset_difference
+    from kinfold.sources.events_json import parse_event_payloads
+
+    out = path or new_work_path(spark, "roundtrip")
+    docs = ops.contract_documents(*_inputs(spark, folder))
+    write_events(docs, out)
+    before = docs.where(F.col("payload_json").isNotNull()).select("event_key", "payload_json")
+    after = parse_event_payloads(json_lines.read_lines(spark, out), "value")
+    diff = multiset_difference(before, after, ["event_key"], "payload_json", ("written", "read"))
+    return diff.select("side", F.explode(F.array_repeat("event_key", F.col("copies").cast("int"))).alias("event_key"))

@@ -4,8 +4,9 @@
 Instead the rows are range-partitioned on the sort keys and sorted within
 partitions; each row's position is its partition's offset (a running total
 over one count per partition, a table with as many rows as partitions) plus
-its index inside the partition.  The range shuffle is computed once and
-reused for the counts.
+its index inside the partition.  The numbered rows are checkpointed once, so
+the counts and the positions come from the same materialization even when
+the input is nondeterministic or the range bounds would be sampled anew.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinfold.session import work_dir
+
 _PARTITION_SHIFT = 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
@@ -29,6 +32,8 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position
     ids = ordered.withColumn("__id", F.monotonically_increasing_id())
     ids = ids.withColumn("__part", F.shiftright("__id", _PARTITION_SHIFT)).withColumn(
         "__index", F.col("__id") - F.shiftleft("__part", _PARTITION_SHIFT))
+    work_dir(df.sparkSession)
+    ids = ids.checkpoint()
     counts = ids.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))
     running = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__part", F.coalesce(F.sum("__rows").over(running), F.lit(0)).alias("__offset"))

@@ -73,3 +73,73 @@ def deleted_account_keys(spark: SparkSession, folder: str) -> DataFrame:
     return ops.deleted_accounts(tables.account_changes(spark, folder)).select("account_id", "event_key")
 
 
+
+
+# --- the same jobs stated in plain SQL (used by the tests as independent checks) ------------
+
+_APPLIED_CTE = """
+applied AS (
+    SELECT * EXCLUDE (rn), upper(trim(op)) AS op_norm
+    FROM (SELECT *, row_number() OVER (PARTITION BY change_id) AS rn FROM account_changes)
+    WHERE rn = 1 AND upper(trim(op)) IN ('I', 'U', 'D')
+)"""
+
+ACCOUNT_RESTATEMENTS_SQL = """
+SELECT account_id, count(*) AS deliveries, count(DISTINCT load_date) AS load_dates,
+       min(load_date) AS first_load_date, max(load_date) AS last_load_date,
+       count(DISTINCT (active_ind, source_sys, account_start_date, legal_title_1, legal_title_2, tax_id_type,
+                       tax_id, branch_code, country)) AS versions
+FROM accounts WHERE account_id IS NOT NULL
+GROUP BY account_id HAVING count(DISTINCT load_date) >= 2
+"""
+
+DEDUP_ACCOUNT_CHANGES_SQL = """
+SELECT change_id, any_value(account_id) AS account_id, any_value(op) AS op, any_value(changed_at) AS changed_at,
+       any_value(received_at) AS received_at, count(*) AS copies
+FROM account_changes GROUP BY change_id
+"""
+
+ACCOUNT_STATE_AS_OF_SQL = "WITH " + _APPLIED_CTE + """,
+last AS (
+    SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY changed_at DESC, change_id DESC) AS rn
+    FROM applied WHERE changed_at <= TIMESTAMPTZ '2024-02-15 00:00:00+00'
+)
+SELECT account_id, source_sys, active_ind, legal_title_1, legal_title_2, tax_id_type, tax_id, branch_code, country,
+       change_id AS as_of_change_id
+FROM last WHERE rn = 1 AND op_norm <> 'D'
+"""
+
+ACCOUNT_SCD2_HISTORY_SQL = "WITH " + _APPLIED_CTE + """,
+seq AS (
+    SELECT *, lead(changed_at) OVER w AS valid_to,
+           sum(CASE WHEN op_norm <> 'D' THEN 1 ELSE 0 END) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+               AS version
+    FROM applied WINDOW w AS (PARTITION BY account_id ORDER BY changed_at, change_id)
+)
+SELECT account_id, source_sys, active_ind, legal_title_1, legal_title_2, tax_id_type, tax_id, branch_code, country,
+       CAST(version AS INTEGER) AS version, change_id, changed_at AS valid_from, valid_to,
+       valid_to IS NULL AS is_current
+FROM seq WHERE op_norm <> 'D'
+"""
+
+LATE_CHANGES_SQL = """
+WITH first AS (
+    SELECT change_id, any_value(account_id) AS account_id, any_value(changed_at) AS changed_at,
+           min(received_at) AS received_at
+    FROM account_changes GROUP BY change_id
+), x AS (
+    SELECT change_id, account_id,
+           CAST(floor((epoch_us(received_at) - epoch_us(changed_at)) / 1000000.0) AS BIGINT) AS delay_seconds,
+           coalesce(min(received_at) OVER (PARTITION BY account_id ORDER BY changed_at, change_id
+                                           ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) < received_at, false)
+               AS overtaken
+    FROM first
+)
+SELECT * FROM x WHERE delay_seconds > 3600 OR overtaken
+"""
+
+DAILY_CHANGE_COUNTS_SQL = """
+SELECT CAST(timezone('UTC', changed_at) AS DATE) AS change_date, op, count(DISTINCT change_id) AS changes,
+       count(*) AS deliveries, count(DISTINCT account_id) AS accounts
+FROM account_changes GROUP BY ALL
+"""

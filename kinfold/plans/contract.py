@@ -291,3 +291,147 @@ def json_roundtrip_check(spark: SparkSession, folder: str, path: str | None = No
     after = parse_event_payloads(json_lines.read_lines(spark, out), "value")
     diff = multiset_difference(before, after, ["event_key"], "payload_json", ("written", "read"))
     return diff.select("side", F.explode(F.array_repeat("event_key", F.col("copies").cast("int"))).alias("event_key"))
+
+
+# --- the same jobs stated in plain SQL (used by the tests as independent checks) ------------
+
+
+def _contract_sql() -> str:
+    from importlib.resources import files
+
+    return files("kinfold.plans").joinpath("contract_events.sql").read_text()
+
+
+def _cell_sql(value: str) -> str:
+    return f"""'{{"operation":"INSERT"' || coalesce(',"newValue":' || to_json({value}), '') || '}}'"""
+
+
+_UTC_SQL = "strftime(timezone('UTC', {}), '%Y-%m-%dT%H:%M:%S.%gZ')"
+
+EVENT_KEYS_SQL = """
+SELECT CAST(account_id AS VARCHAR) AS event_key,
+       '[{"keyField":"contractIdentifier"' || coalesce(',"keyValue":' || to_json(CAST(account_id AS VARCHAR)), '')
+       || '}]' AS keys_json
+FROM accounts
+"""
+
+CHANGE_CELLS_SQL = f"""
+SELECT CAST(account_id AS VARCHAR) AS event_key,
+       {_cell_sql("CAST(account_id AS VARCHAR)")} AS id_cell,
+       {_cell_sql("source_sys")} AS source_cell,
+       {_cell_sql(_UTC_SQL.format("account_start_date"))} AS start_cell,
+       {_cell_sql("branch_code")} AS branch_cell,
+       {_cell_sql("country")} AS country_cell
+FROM accounts
+"""
+
+TITLE_LINES_SQL = """
+SELECT CAST(account_id AS VARCHAR) AS event_key,
+       '{"operation":"INSERT","newValue":[' || concat_ws(',',
+           CASE WHEN legal_title_1 IS NOT NULL THEN '{"contractTitleLineType":"lgl_ttl_ln_1","contractTitleLine":' || to_json(legal_title_1) || '}' END,
+           CASE WHEN legal_title_2 IS NOT NULL THEN '{"contractTitleLineType":"lgl_ttl_ln_2","contractTitleLine":' || to_json(legal_title_2) || '}' END)
+       || ']}' AS title_cell,
+       CAST((legal_title_1 IS NOT NULL)::INT + (legal_title_2 IS NOT NULL)::INT AS INTEGER) AS title_count
+FROM accounts
+"""
+
+TAX_IDENTIFIER_SQL = """
+SELECT CAST(account_id AS VARCHAR) AS event_key,
+       '{"operation":"INSERT","newValue":{' || concat_ws(',', '"taxIdType":' || to_json(tax_id_type),
+                                                        '"taxId":' || to_json(tax_id)) || '}}' AS tax_cell
+FROM accounts
+"""
+
+OPTIONAL_ADDRESS_SQL = """
+SELECT party_id,
+       CASE WHEN address_line_1 IS NOT NULL THEN
+           '{"operation":"INSERT","newValue":{' || concat_ws(',',
+               '"addressLine1":' || to_json(address_line_1),
+               '"addressLine2":' || to_json(address_line_2),
+               '"addressCity":' || to_json(city),
+               '"addressPostalCode":' || to_json(postal_code),
+               '"addressCountry":' || to_json(country_of_address),
+               '"addressStartDate":' || to_json(strftime(address_start_date, '%Y-%m-%d'))) || '}}'
+       END AS address_cell
+FROM party_addresses
+"""
+
+JOIN_PARTY_ADDRESS_SQL = """
+SELECT r.load_date, r.account_id, r.party_id, r.relation_type, r.relation_start_date,
+       a.address_line_1, a.address_line_2, a.city, a.postal_code, a.country_of_address, a.address_start_date
+FROM party_relations r LEFT JOIN party_addresses a ON r.party_id = a.party_id
+"""
+
+JOIN_TABLES_SQL = """
+SELECT 'inner' AS join_type, a.account_id AS left_account_id, a.load_date AS left_load_date,
+       r.account_id AS right_account_id, r.party_id AS right_party_id, r.load_date AS right_load_date
+FROM accounts a JOIN party_relations r ON a.account_id = r.account_id
+UNION ALL
+SELECT 'left', a.account_id, a.load_date, r.account_id, r.party_id, r.load_date
+FROM accounts a LEFT JOIN party_relations r ON a.account_id = r.account_id
+UNION ALL
+SELECT 'right', a.account_id, a.load_date, r.account_id, r.party_id, r.load_date
+FROM accounts a RIGHT JOIN party_relations r ON a.account_id = r.account_id
+UNION ALL
+SELECT 'full', a.account_id, a.load_date, r.account_id, r.party_id, r.load_date
+FROM accounts a FULL JOIN party_relations r ON a.account_id = r.account_id
+UNION ALL
+SELECT 'semi', a.account_id, a.load_date, NULL::BIGINT, NULL::BIGINT, NULL::DATE
+FROM accounts a WHERE EXISTS (SELECT 1 FROM party_relations r WHERE r.account_id = a.account_id)
+UNION ALL
+SELECT 'anti', a.account_id, a.load_date, NULL::BIGINT, NULL::BIGINT, NULL::DATE
+FROM accounts a WHERE NOT EXISTS (SELECT 1 FROM party_relations r WHERE r.account_id = a.account_id)
+"""
+
+SOURCE_ROW_COUNTS_SQL = """
+SELECT 'accounts' AS source, count(*) AS rows FROM accounts
+UNION ALL SELECT 'party_relations', count(*) FROM party_relations
+UNION ALL SELECT 'party_addresses', count(*) FROM party_addresses
+"""
+
+
+def _events_sql(accounts_filter: str = "", inputs_filter: str = "") -> str:
+    """The contract events SQL with the accounts (and optionally all inputs) restricted."""
+    sql = _contract_sql()
+    if accounts_filter:
+        sql = sql.replace("FROM accounts a", f"FROM (SELECT * FROM accounts WHERE {accounts_filter}) a")
+    if inputs_filter:
+        sql = sql.replace("FROM party_relations r", f"FROM (SELECT * FROM party_relations WHERE {inputs_filter}) r")
+        sql = sql.replace("LEFT JOIN party_addresses a",
+                          f"LEFT JOIN (SELECT * FROM party_addresses WHERE {inputs_filter}) a")
+    return sql
+
+
+ACTIVE_CONTRACT_EVENTS_SQL = _events_sql("active_ind = 1")
+CONTRACT_EVENTS_FOR_LOAD_DATE_SQL = _events_sql("load_date = DATE '2024-01-01'", "load_date = DATE '2024-01-01'")
+
+SORT_BY_ACCOUNT_SQL = """
+SELECT row_number() OVER (ORDER BY account_id NULLS FIRST) AS position, CAST(account_id AS VARCHAR) AS event_key
+FROM accounts
+"""
+
+SORT_BY_EVENT_KEY_SQL = """
+SELECT row_number() OVER (ORDER BY CAST(account_id AS VARCHAR) NULLS FIRST) AS position,
+       CAST(account_id AS VARCHAR) AS event_key
+FROM accounts
+"""
+
+NEST_PARTY_RELATIONS_SQL = _contract_sql().split("SELECT CAST(a.account_id AS VARCHAR) AS event_key")[0].rstrip() + """
+SELECT n.account_id, (SELECT count(*) FROM element e WHERE e.account_id = n.account_id) AS relation_count,
+       n.relations_json
+FROM nested n
+"""
+
+JOIN_ACCOUNT_PARTIES_SQL = _contract_sql().split("SELECT CAST(a.account_id AS VARCHAR) AS event_key")[0].rstrip() + """
+SELECT CAST(a.account_id AS VARCHAR) AS event_key, a.load_date,
+       CASE WHEN n.account_id IS NOT NULL
+            THEN (SELECT count(*) FROM element e WHERE e.account_id = a.account_id) END AS relation_count,
+       n.relations_json
+FROM accounts a LEFT JOIN nested n ON a.account_id = n.account_id
+"""
+
+PARTY_RELATION_ELEMENTS_SQL = _contract_sql().replace("    WHERE r.account_id IS NOT NULL\n", "").split(
+    "SELECT CAST(a.account_id AS VARCHAR) AS event_key")[0].rstrip().rsplit("),\nnested AS", 1)[0] + """
+)
+SELECT account_id, party_id, element_json FROM element
+"""

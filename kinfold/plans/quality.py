@@ -79,3 +79,101 @@ def relation_fanout_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def top_accounts_by_relations(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty accounts with most relation rows."""
     return sketches.top_keys(tables.party_relations(spark, folder), "account_id", "party_id", 20)
+
+
+# --- the same reports stated in plain SQL (used by the tests as independent checks) ---------
+
+ORPHAN_RELATIONS_SQL = """
+SELECT r.account_id, count(*) AS relations, count(DISTINCT r.party_id) AS parties, min(r.load_date) AS first_load_date
+FROM party_relations r
+WHERE r.account_id IS NULL OR r.account_id NOT IN (SELECT account_id FROM accounts WHERE account_id IS NOT NULL)
+GROUP BY r.account_id
+"""
+
+ORPHAN_ADDRESSES_SQL = """
+SELECT a.party_id, count(*) AS address_rows
+FROM party_addresses a
+WHERE a.party_id IS NULL OR a.party_id NOT IN (SELECT party_id FROM party_relations WHERE party_id IS NOT NULL)
+GROUP BY a.party_id
+"""
+
+ACCOUNTS_WITHOUT_RELATIONS_SQL = """
+SELECT account_id, count(*) AS account_rows, max(load_date) AS last_load_date
+FROM accounts
+WHERE account_id IS NOT NULL
+  AND account_id NOT IN (SELECT account_id FROM party_relations WHERE account_id IS NOT NULL)
+GROUP BY account_id
+"""
+
+PARTIES_WITHOUT_ADDRESS_SQL = """
+SELECT r.party_id, count(*) AS relations,
+       coalesce((SELECT count(*) FROM party_addresses a WHERE a.party_id = r.party_id), 0) AS address_rows
+FROM party_relations r
+WHERE r.party_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM party_addresses a WHERE a.party_id = r.party_id AND a.address_line_1 IS NOT NULL)
+GROUP BY r.party_id
+"""
+
+PARTIES_WITH_SEVERAL_ADDRESSES_SQL = """
+SELECT party_id, count(*) AS address_rows,
+       count(DISTINCT (address_line_1, address_line_2, city, postal_code, country_of_address, address_start_date))
+           AS distinct_addresses
+FROM party_addresses
+WHERE party_id IS NOT NULL
+GROUP BY party_id
+HAVING count(*) >= 2
+"""
+
+REPEATED_ACCOUNT_PARTY_PAIRS_SQL = """
+SELECT account_id, party_id, count(*) AS rows,
+       count(*) - count(DISTINCT (load_date, account_id, party_id, relation_type, relation_start_date))
+           AS identical_rows,
+       count(DISTINCT relation_type) AS relation_types
+FROM party_relations
+WHERE account_id IS NOT NULL AND party_id IS NOT NULL
+GROUP BY account_id, party_id
+HAVING count(*) >= 2
+"""
+
+DUPLICATE_ROWS_REPORT_SQL = """
+WITH g AS (
+    SELECT 'accounts' AS t, count(*) AS n FROM accounts
+    GROUP BY load_date, active_ind, account_id, source_sys, account_start_date, legal_title_1, legal_title_2,
+             tax_id_type, tax_id, branch_code, country
+    UNION ALL
+    SELECT 'party_relations', count(*) FROM party_relations
+    GROUP BY load_date, account_id, party_id, relation_type, relation_start_date
+    UNION ALL
+    SELECT 'party_addresses', count(*) FROM party_addresses
+    GROUP BY load_date, party_id, address_line_1, address_line_2, city, postal_code, country_of_address,
+             address_start_date
+    UNION ALL
+    SELECT 'account_changes', count(*) FROM account_changes
+    GROUP BY change_id, account_id, op, changed_at, received_at, source_sys, active_ind, legal_title_1,
+             legal_title_2, tax_id_type, tax_id, branch_code, country
+)
+SELECT t AS table_name, sum(n)::BIGINT AS rows, count(*) AS distinct_rows, sum(n - 1)::BIGINT AS extra_copies,
+       count(*) FILTER (WHERE n > 1) AS repeated_groups
+FROM g GROUP BY t
+"""
+
+CODE_VALUE_REPORT_SQL = """
+WITH v AS (
+    SELECT 'accounts.source_sys' AS column_name, source_sys AS value FROM accounts
+    UNION ALL SELECT 'accounts.tax_id_type', tax_id_type FROM accounts
+    UNION ALL SELECT 'accounts.country', country FROM accounts
+    UNION ALL SELECT 'party_relations.relation_type', relation_type FROM party_relations
+), c AS (
+    SELECT column_name, value, upper(regexp_replace(value, '^\\s+|\\s+$', '', 'g')) AS canonical, count(*) AS rows
+    FROM v WHERE value IS NOT NULL GROUP BY column_name, value
+)
+SELECT column_name, value, canonical, rows, count(*) OVER (PARTITION BY column_name, canonical) AS variants FROM c
+"""
+
+TOP_ACCOUNTS_BY_RELATIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, account_id) AS INTEGER) AS rank, account_id,
+       count(*) AS relations, count(DISTINCT party_id) AS parties
+FROM party_relations WHERE account_id IS NOT NULL
+GROUP BY account_id
+ORDER BY rank LIMIT 20
+"""

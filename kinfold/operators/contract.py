@@ -95,8 +95,13 @@ def contract_documents(accounts: DataFrame, relations: DataFrame, addresses: Dat
     without relations), payload_bytes (exact, even when not built) and
     payload_json (null above ``max_bytes``).
     """
-    nested = nested_relations(relations, addresses, max_bytes)
-    docs = attach_children(accounts, nested, "account_id").withColumn("__account_json", account_payload_json())
+    return documents_with_nested(accounts, nested_relations(relations, addresses, max_bytes), max_bytes)
+
+
+def documents_with_nested(accounts: DataFrame, nested: DataFrame, max_bytes: int = MAX_PAYLOAD_BYTES,
+                          key: str = "account_id") -> DataFrame:
+    """Attach already nested relations (see ``nested_relations``) to account rows and encode payloads."""
+    docs = attach_children(accounts, nested, key).withColumn("__account_json", account_payload_json())
     account_bytes = F.octet_length("__account_json").cast("long")
     no_relations = F.col("relation_count").isNull()
     payload_bytes = F.when(no_relations, account_bytes).otherwise(

@@ -143,3 +143,7 @@ SELECT CAST(timezone('UTC', changed_at) AS DATE) AS change_date, op, count(DISTI
        count(*) AS deliveries, count(DISTINCT account_id) AS accounts
 FROM account_changes GROUP BY ALL
 """
+
+STREAM_DEDUP_CHANGES_SQL = """
+SELECT DISTINCT change_id, account_id, op, changed_at, received_at FROM account_changes
+"""

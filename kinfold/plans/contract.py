@@ -435,3 +435,5 @@ PARTY_RELATION_ELEMENTS_SQL = _contract_sql().replace("    WHERE r.account_id IS
 )
 SELECT account_id, party_id, element_json FROM element
 """
+
+INCREMENTAL_CONTRACT_EVENTS_SQL = _events_sql("load_date > DATE '2024-02-15'")

@@ -75,3 +75,29 @@ def with_component_sizes(components: DataFrame) -> DataFrame:
     """Add ``component_size``, the number of nodes sharing the component."""
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return components.join(sizes, "component")
+
+
+def account_components(relations: DataFrame) -> DataFrame:
+    """Groups of accounts connected through shared parties.
+
+    Only parties related to two or more accounts can join accounts, so the
+    graph solved is the much smaller one of accounts linked to the least
+    account of each such party (star edges, linear in relation rows); every
+    other account is its own component.  Returns ``account_id, component_id``
+    (the least account id of the component) and the distinct account and
+    party counts of the component.
+    """
+    links = relations.where(F.col("account_id").isNotNull() & F.col("party_id").isNotNull()).select(
+        "account_id", "party_id").distinct()
+    hubs = links.groupBy("party_id").agg(F.min("account_id").alias("hub"), F.count(F.lit(1)).alias("accounts"))
+    shared = links.join(hubs.where(F.col("accounts") >= 2), "party_id").where(F.col("account_id") != F.col("hub"))
+    labels = connected_components(shared.select(F.col("hub").alias("src"), F.col("account_id").alias("dst")),
+                                  "src", "dst")
+    accounts = links.select("account_id").distinct()
+    comp = accounts.join(labels.select(F.col("node").alias("account_id"), "component"), "account_id", "left").select(
+        "account_id", F.coalesce("component", "account_id").alias("component_id"))
+    sizes = comp.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_accounts"))
+    parties = links.join(comp, "account_id").groupBy("component_id").agg(
+        F.count_distinct("party_id").alias("component_parties"))
+    return comp.join(sizes, "component_id").join(parties, "component_id").select(
+        "account_id", "component_id", "component_accounts", "component_parties")

@@ -104,7 +104,20 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-split scan over all task slots.
+
+    A scan splits by file and row group, so a small table stored as one row
+    group is read by a single task and every per-row step before the first
+    shuffle would run on one core.  Such input is redistributed round-robin
+    to the default parallelism; a scan that already has that many splits (any
+    large table) is returned unchanged, without a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread_input: bool = True) -> DataFrame:
     """Read table ``name`` stored as Parquet in ``folder``.
 
     Known tables are read with their declared schema; other tables (such as
@@ -114,7 +127,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     schema = SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(folder, name))
+    df = reader.parquet(table_path(folder, name))
+    return spread(df) if spread_input else df
 
 
 def accounts(spark: SparkSession, folder: str) -> DataFrame:

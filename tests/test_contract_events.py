@@ -159,8 +159,22 @@ def test_fixed_header_identifiers_and_time_can_be_supplied(spark):
 
 
 def test_plan_has_no_python_and_no_single_partition_exchange(spark, sf0001):
-    from kinfold.plans.contract import contract_events
+    import os
 
-    plan = contract_events(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    def read(name):
+        return spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
+
+    events = contract.contract_events(read("accounts"), read("party_relations"), read("party_addresses"))
+    plan = events._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "SinglePartition" not in plan and "RoundRobinPartitioning" not in plan
+
+
+def test_spread_only_redistributes_under_split_input(spark):
+    from kinfold.sources.tables import spread
+
+    slots = spark.sparkContext.defaultParallelism
+    wide = spark.range(1000).repartition(slots * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(1000).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == slots

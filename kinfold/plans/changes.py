@@ -147,3 +147,114 @@ FROM account_changes GROUP BY ALL
 STREAM_DEDUP_CHANGES_SQL = """
 SELECT DISTINCT change_id, account_id, op, changed_at, received_at FROM account_changes
 """
+
+# The latest delivered row per account; among rows of the same latest date the
+# row that is greatest column by column (nulls lowest), as the Spark job picks.
+LATEST_ACCOUNT_SNAPSHOT_SQL = """
+WITH r AS (
+    SELECT *, count(*) OVER (PARTITION BY account_id) AS deliveries,
+           row_number() OVER (PARTITION BY account_id ORDER BY load_date DESC, active_ind DESC NULLS LAST,
+               source_sys DESC NULLS LAST, account_start_date DESC NULLS LAST, legal_title_1 DESC NULLS LAST,
+               legal_title_2 DESC NULLS LAST, tax_id_type DESC NULLS LAST, tax_id DESC NULLS LAST,
+               branch_code DESC NULLS LAST, country DESC NULLS LAST) AS rn
+    FROM accounts WHERE account_id IS NOT NULL
+)
+SELECT account_id, load_date, deliveries, active_ind, source_sys, account_start_date, legal_title_1, legal_title_2,
+       tax_id_type, tax_id, branch_code, country
+FROM r WHERE rn = 1
+"""
+
+APPLY_ACCOUNT_CHANGES_SQL = "WITH " + _APPLIED_CTE + """,
+snapshot AS (""" + LATEST_ACCOUNT_SNAPSHOT_SQL + """),
+last AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY changed_at DESC, change_id DESC) AS rn
+                   FROM applied) WHERE rn = 1
+)
+SELECT coalesce(l.account_id, s.account_id) AS account_id,
+       CASE WHEN l.account_id IS NULL THEN s.source_sys ELSE l.source_sys END AS source_sys,
+       CASE WHEN l.account_id IS NULL THEN s.active_ind ELSE l.active_ind END AS active_ind,
+       CASE WHEN l.account_id IS NULL THEN s.legal_title_1 ELSE l.legal_title_1 END AS legal_title_1,
+       CASE WHEN l.account_id IS NULL THEN s.legal_title_2 ELSE l.legal_title_2 END AS legal_title_2,
+       CASE WHEN l.account_id IS NULL THEN s.tax_id_type ELSE l.tax_id_type END AS tax_id_type,
+       CASE WHEN l.account_id IS NULL THEN s.tax_id ELSE l.tax_id END AS tax_id,
+       CASE WHEN l.account_id IS NULL THEN s.branch_code ELSE l.branch_code END AS branch_code,
+       CASE WHEN l.account_id IS NULL THEN s.country ELSE l.country END AS country,
+       l.change_id AS last_change_id
+FROM snapshot s FULL JOIN last l ON s.account_id = l.account_id
+WHERE l.account_id IS NULL OR l.op_norm <> 'D'
+"""
+
+SNAPSHOT_DIFF_SQL = """
+WITH a AS (SELECT * FROM accounts WHERE account_id IS NOT NULL),
+s1 AS (
+    SELECT DISTINCT a.* EXCLUDE (load_date) FROM a
+    JOIN (SELECT account_id, max(load_date) AS d FROM a WHERE load_date <= DATE '2024-01-31' GROUP BY account_id) m
+      ON a.account_id = m.account_id AND a.load_date = m.d
+),
+s2 AS (
+    SELECT DISTINCT a.* EXCLUDE (load_date) FROM a
+    JOIN (SELECT account_id, max(load_date) AS d FROM a WHERE load_date <= DATE '2024-03-31' GROUP BY account_id) m
+      ON a.account_id = m.account_id AND a.load_date = m.d
+),
+n1 AS (SELECT account_id, count(*) AS n FROM s1 GROUP BY account_id),
+n2 AS (SELECT account_id, count(*) AS n FROM s2 GROUP BY account_id),
+differs AS (
+    SELECT account_id FROM (SELECT * FROM s1 EXCEPT SELECT * FROM s2)
+    UNION SELECT account_id FROM (SELECT * FROM s2 EXCEPT SELECT * FROM s1 WHERE account_id IN (SELECT account_id FROM s1))
+),
+single AS (
+    SELECT s1.account_id,
+           list_filter([
+               CASE WHEN s1.active_ind IS DISTINCT FROM s2.active_ind THEN 'active_ind' END,
+               CASE WHEN s1.source_sys IS DISTINCT FROM s2.source_sys THEN 'source_sys' END,
+               CASE WHEN s1.account_start_date IS DISTINCT FROM s2.account_start_date THEN 'account_start_date' END,
+               CASE WHEN s1.legal_title_1 IS DISTINCT FROM s2.legal_title_1 THEN 'legal_title_1' END,
+               CASE WHEN s1.legal_title_2 IS DISTINCT FROM s2.legal_title_2 THEN 'legal_title_2' END,
+               CASE WHEN s1.tax_id_type IS DISTINCT FROM s2.tax_id_type THEN 'tax_id_type' END,
+               CASE WHEN s1.tax_id IS DISTINCT FROM s2.tax_id THEN 'tax_id' END,
+               CASE WHEN s1.branch_code IS DISTINCT FROM s2.branch_code THEN 'branch_code' END,
+               CASE WHEN s1.country IS DISTINCT FROM s2.country THEN 'country' END], lambda x: x IS NOT NULL) AS cols
+    FROM s1 JOIN s2 ON s1.account_id = s2.account_id
+    WHERE s1.account_id IN (SELECT account_id FROM n1 WHERE n = 1) AND s1.account_id IN (SELECT account_id FROM n2 WHERE n = 1)
+)
+SELECT n2.account_id,
+       CASE WHEN n1.account_id IS NULL THEN 'INSERT' WHEN d.account_id IS NOT NULL THEN 'UPDATE' ELSE 'UNCHANGED' END
+           AS change,
+       CASE WHEN n1.account_id IS NOT NULL THEN single.cols END AS changed_columns
+FROM n2 LEFT JOIN n1 ON n1.account_id = n2.account_id
+LEFT JOIN (SELECT DISTINCT account_id FROM differs) d ON d.account_id = n2.account_id
+LEFT JOIN single ON single.account_id = n2.account_id
+"""
+
+ATTRIBUTE_CHANGE_CELLS_SQL = "WITH " + _APPLIED_CTE + """,
+seq AS (
+    SELECT *, lag(op_norm) OVER w AS prev_op,
+           lag(source_sys) OVER w AS p_source_sys, lag(active_ind) OVER w AS p_active_ind,
+           lag(legal_title_1) OVER w AS p_legal_title_1, lag(legal_title_2) OVER w AS p_legal_title_2,
+           lag(tax_id_type) OVER w AS p_tax_id_type, lag(tax_id) OVER w AS p_tax_id,
+           lag(branch_code) OVER w AS p_branch_code, lag(country) OVER w AS p_country
+    FROM applied WINDOW w AS (PARTITION BY account_id ORDER BY changed_at, change_id)
+),
+cells AS (
+    SELECT change_id, account_id, op_norm, coalesce(prev_op IN ('I', 'U'), false) AS had, attribute, old, new
+    FROM seq, (VALUES ('source_sys'), ('active_ind'), ('legal_title_1'), ('legal_title_2'), ('tax_id_type'),
+                      ('tax_id'), ('branch_code'), ('country')) v(attribute),
+    LATERAL (SELECT CASE attribute WHEN 'source_sys' THEN p_source_sys WHEN 'active_ind' THEN CAST(p_active_ind AS VARCHAR)
+                     WHEN 'legal_title_1' THEN p_legal_title_1 WHEN 'legal_title_2' THEN p_legal_title_2
+                     WHEN 'tax_id_type' THEN p_tax_id_type WHEN 'tax_id' THEN p_tax_id
+                     WHEN 'branch_code' THEN p_branch_code ELSE p_country END AS old,
+                    CASE attribute WHEN 'source_sys' THEN source_sys WHEN 'active_ind' THEN CAST(active_ind AS VARCHAR)
+                     WHEN 'legal_title_1' THEN legal_title_1 WHEN 'legal_title_2' THEN legal_title_2
+                     WHEN 'tax_id_type' THEN tax_id_type WHEN 'tax_id' THEN tax_id
+                     WHEN 'branch_code' THEN branch_code ELSE country END AS new)
+)
+SELECT change_id, attribute, account_id,
+       CASE WHEN op_norm <> 'D' AND NOT had AND new IS NOT NULL THEN 'INSERT'
+            WHEN op_norm <> 'D' AND had AND old IS DISTINCT FROM new THEN 'UPDATE'
+            WHEN op_norm = 'D' AND had AND old IS NOT NULL THEN 'DELETE' END AS operation,
+       CASE WHEN had THEN old END AS old_value,
+       CASE WHEN op_norm <> 'D' THEN new END AS new_value
+FROM cells
+WHERE (op_norm <> 'D' AND NOT had AND new IS NOT NULL) OR (op_norm <> 'D' AND had AND old IS DISTINCT FROM new)
+   OR (op_norm = 'D' AND had AND old IS NOT NULL)
+"""

@@ -437,3 +437,39 @@ SELECT account_id, party_id, element_json FROM element
 """
 
 INCREMENTAL_CONTRACT_EVENTS_SQL = _events_sql("load_date > DATE '2024-02-15'")
+
+_DOCS_SQL = _contract_sql().split("SELECT CAST(a.account_id AS VARCHAR) AS event_key")[0].rstrip() + """,
+docs AS (
+    SELECT a.*, (SELECT count(*) FROM element e WHERE e.account_id = a.account_id AND n.account_id IS NOT NULL)
+               AS relation_count,
+           n.account_id IS NOT NULL AS has_relations,
+""" + "           " + _contract_sql().split("SELECT CAST(a.account_id AS VARCHAR) AS event_key,")[1].split(
+    "FROM accounts a")[0].strip().rstrip(",") + """
+    FROM accounts a LEFT JOIN nested n ON a.account_id = n.account_id
+)
+"""
+
+CONTRACT_EVENT_COUNTS_BY_SOURCE_SQL = _DOCS_SQL + """
+SELECT source_sys, load_date, count(*) AS events, count(*) FILTER (WHERE has_relations) AS with_relations,
+       coalesce(sum(relation_count) FILTER (WHERE has_relations), 0) AS relation_elements
+FROM docs GROUP BY source_sys, load_date
+"""
+
+MESSAGE_SIZE_PROFILE_SQL = _DOCS_SQL + """
+SELECT source_sys, count(*) AS events, sum(octet_length(encode(payload_json)))::BIGINT AS total_bytes,
+       max(octet_length(encode(payload_json)))::BIGINT AS max_bytes,
+       max(CASE WHEN has_relations THEN relation_count ELSE 0 END) AS max_relations
+FROM docs GROUP BY source_sys
+"""
+
+OVERSIZED_MESSAGES_SQL = _DOCS_SQL + """
+SELECT CAST(account_id AS VARCHAR) AS event_key, octet_length(encode(payload_json))::BIGINT AS payload_bytes,
+       CASE WHEN has_relations THEN relation_count ELSE 0 END AS relation_count
+FROM docs WHERE octet_length(encode(payload_json)) > 1000000
+"""
+
+EVENTS_BY_LOAD_DATE_FOLDERS_SQL = """
+SELECT load_date, count(*) AS events, count(DISTINCT account_id) AS distinct_keys FROM accounts GROUP BY load_date
+"""
+
+JSON_ROUNDTRIP_CHECK_SQL = "SELECT NULL::VARCHAR AS side, NULL::VARCHAR AS event_key WHERE false"

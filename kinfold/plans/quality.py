@@ -177,3 +177,20 @@ FROM party_relations WHERE account_id IS NOT NULL
 GROUP BY account_id
 ORDER BY rank LIMIT 20
 """
+
+
+def _profile_sql() -> str:
+    """Per table and column: rows, nulls, blank texts and distinct values, one SELECT per column."""
+    parts = []
+    for table in _SOURCES:
+        for field in tables.SCHEMAS[table].fields:
+            c = field.name
+            text = field.dataType.typeName() == "string"
+            blanks = f"count(*) FILTER (WHERE regexp_matches({c}, '^\\s*$'))" if text else "0"
+            parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+                         f"count(*) - count({c}) AS nulls, {blanks} AS blanks, "
+                         f"count(DISTINCT {c}) AS distinct_values FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_NULL_PROFILE_SQL = _profile_sql()

@@ -258,3 +258,22 @@ FROM cells
 WHERE (op_norm <> 'D' AND NOT had AND new IS NOT NULL) OR (op_norm <> 'D' AND had AND old IS DISTINCT FROM new)
    OR (op_norm = 'D' AND had AND old IS NOT NULL)
 """
+
+
+def _change_events_sql() -> str:
+    """Change events in SQL: the contract payload over each applied change's after-image (no start date)."""
+    from importlib.resources import files
+
+    events = files("kinfold.plans").joinpath("contract_events.sql").read_text()
+    body = "\n".join(line for line in events.splitlines() if not line.startswith("--")).lstrip()
+    body = body.replace("SELECT CAST(a.account_id AS VARCHAR) AS event_key,",
+                        "SELECT a.change_id, a.op_norm, CAST(a.account_id AS VARCHAR) AS event_key,")
+    body = body.replace("FROM accounts a", """FROM (
+    SELECT * EXCLUDE (rn), upper(trim(op)) AS op_norm, NULL::TIMESTAMPTZ AS account_start_date
+    FROM (SELECT *, row_number() OVER (PARTITION BY change_id) AS rn FROM account_changes)
+    WHERE rn = 1 AND upper(trim(op)) IN ('I', 'U', 'D')) a""")
+    return ("SELECT change_id, event_key, CASE WHEN op_norm = 'D' THEN NULL ELSE payload_json END AS payload_json "
+            f"FROM ({body})")
+
+
+STREAM_CHANGE_EVENTS_SQL = _change_events_sql()

@@ -92,27 +92,36 @@ def contract_documents(accounts: DataFrame, relations: DataFrame, addresses: Dat
     """Account rows with their encoded payload and its size.
 
     Keeps every account column and adds event_key, relation_count (null
-    without relations), payload_bytes (exact, even when not built) and
-    payload_json (null above ``max_bytes``).
+    without relations), payload_bytes (exact, even when not built),
+    payload_built (whether it is within ``max_bytes``) and payload_json
+    (null when not built).
     """
     return documents_with_nested(accounts, nested_relations(relations, addresses, max_bytes), max_bytes)
 
 
 def documents_with_nested(accounts: DataFrame, nested: DataFrame, max_bytes: int = MAX_PAYLOAD_BYTES,
                           key: str = "account_id") -> DataFrame:
-    """Attach already nested relations (see ``nested_relations``) to account rows and encode payloads."""
-    docs = attach_children(accounts, nested, key).withColumn("__account_json", account_payload_json())
-    account_bytes = F.octet_length("__account_json").cast("long")
+    """Attach already nested relations (see ``nested_relations``) to account rows and encode payloads.
+
+    The account part is encoded before the join, so the size gate
+    ``payload_built`` is plain arithmetic on joined columns: filtering on it
+    (as the writers do) never makes the optimizer re-encode payloads inside
+    the pushed-down filter.
+    """
+    encoded = accounts.withColumn("__account_json", account_payload_json()).withColumn(
+        "__account_bytes", F.octet_length("__account_json").cast("long"))
+    docs = attach_children(encoded, nested, key)
     no_relations = F.col("relation_count").isNull()
-    payload_bytes = F.when(no_relations, account_bytes).otherwise(
-        account_bytes + F.lit(_RELATIONS_OVERHEAD) + F.col("relations_bytes"))
+    payload_bytes = F.when(no_relations, F.col("__account_bytes")).otherwise(
+        F.col("__account_bytes") + F.lit(_RELATIONS_OVERHEAD) + F.col("relations_bytes"))
     payload = F.when(no_relations, F.col("__account_json")).otherwise(
         add_member(F.col("__account_json"), _RELATIONS_MEMBER, F.col("relations_json")))
     return (
         docs.withColumn("payload_bytes", payload_bytes)
-        .withColumn("payload_json", F.when(F.col("payload_bytes") <= F.lit(max_bytes), payload))
+        .withColumn("payload_built", F.col("payload_bytes") <= F.lit(max_bytes))
+        .withColumn("payload_json", F.when(F.col("payload_built"), payload))
         .withColumn("event_key", F.col("account_id").cast("string"))
-        .drop("__account_json", "relations_json", "relations_bytes")
+        .drop("__account_json", "__account_bytes", "relations_json", "relations_bytes")
     )
 
 

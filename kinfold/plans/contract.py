@@ -249,7 +249,7 @@ def write_events(documents: DataFrame, path: str, event_time: dt.datetime | None
     partition folders written are replaced.
     """
     when = F.lit(event_time).cast("timestamp") if event_time is not None else None
-    kept = documents.where(F.col("payload_json").isNotNull())
+    kept = documents.where(F.col("payload_built"))
     msgs = ops.event_messages(kept, event_time=when, keep=partition_by)
     json_lines.write_lines(msgs, path, partition_by=partition_by)
 
@@ -287,7 +287,7 @@ def json_roundtrip_check(spark: SparkSession, folder: str, path: str | None = No
     out = path or new_work_path(spark, "roundtrip")
     docs = ops.contract_documents(*_inputs(spark, folder))
     write_events(docs, out)
-    before = docs.where(F.col("payload_json").isNotNull()).select("event_key", "payload_json")
+    before = docs.where(F.col("payload_built")).select("event_key", "payload_json")
     after = parse_event_payloads(json_lines.read_lines(spark, out), "value")
     diff = multiset_difference(before, after, ["event_key"], "payload_json", ("written", "read"))
     return diff.select("side", F.explode(F.array_repeat("event_key", F.col("copies").cast("int"))).alias("event_key"))

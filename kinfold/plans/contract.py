@@ -473,3 +473,35 @@ SELECT load_date, count(*) AS events, count(DISTINCT account_id) AS distinct_key
 """
 
 JSON_ROUNDTRIP_CHECK_SQL = "SELECT NULL::VARCHAR AS side, NULL::VARCHAR AS event_key WHERE false"
+
+
+# --- the whole job ---------------------------------------------------------------------------
+
+
+def written_messages(spark: SparkSession, path: str) -> DataFrame:
+    """``key, value`` messages read from a JSON Lines folder of events: exactly the written lines."""
+    lines = json_lines.read_lines(spark, path)
+    return lines.select(json_lines.event_key_of(F.col("value")).alias("key"), F.col("value"))
+
+
+def run_contract_job(spark: SparkSession, accounts: DataFrame, relations: DataFrame, addresses: DataFrame,
+                     output: str, topic_options: dict[str, str] | None = None,
+                     event_time: dt.datetime | None = None) -> DataFrame:
+    """The contract event job: build the events once, write them, publish the written lines.
+
+    The events are written as JSON Lines to ``output`` (replaced on rerun);
+    events over the payload limit are written to ``output + "_oversized"`` as
+    a report instead.  With ``topic_options`` (Kafka writer options carrying
+    run-time credentials) the very lines written are published as keyed
+    messages, so both sinks see the same event ids and time.  Returns the
+    report of oversized events.
+    """
+    from kinfold.sinks import kafka
+
+    when = event_time or dt.datetime.now(dt.UTC)
+    docs = ops.contract_documents(accounts, relations, addresses)
+    write_events(docs, output, event_time=when)
+    oversized_events(docs, ops.MAX_PAYLOAD_BYTES).write.mode("overwrite").parquet(f"{output.rstrip('/')}_oversized")
+    if topic_options:
+        kafka.publish(written_messages(spark, output), topic_options)
+    return spark.read.parquet(f"{output.rstrip('/')}_oversized")

@@ -178,3 +178,17 @@ def test_spread_only_redistributes_under_split_input(spark):
     assert spread(wide) is wide
     narrow = spark.range(1000).coalesce(1)
     assert spread(narrow).rdd.getNumPartitions() == slots
+
+
+def test_job_writes_once_and_publishes_the_written_lines(spark, tmp_path):
+    from kinfold.plans.contract import run_contract_job, written_messages
+
+    acc, rel, addr = frames(spark, [account(1), account(2), account(None)], [relation(1, 10)], [address(10)])
+    out = str(tmp_path / "events")
+    report = run_contract_job(spark, acc, rel, addr, out, event_time=dt.datetime(2024, 1, 1, tzinfo=dt.UTC))
+    assert report.count() == 0
+    msgs = written_messages(spark, out).collect()
+    assert sorted((m["key"] or "") for m in msgs) == ["", "1", "2"]
+    assert all(json.loads(m["value"])["eventHeader"]["eventDateTime"] == "2024-01-01T00:00:00.000Z" for m in msgs)
+    run_contract_job(spark, acc, rel, addr, out)  # a rerun replaces the folder
+    assert spark.read.text(out).count() == 3

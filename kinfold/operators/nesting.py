@@ -114,3 +114,91 @@ def sorted_json_array(elements: Column, sort_fields: Sequence[str], json_field:
     """Order an array of structs by ``sort_fields`` and join their JSON texts into one array."""
     keyed = F.transform(elements, lambda e: F.struct(*[e[f].alias(f) for f in sort_fields], e[json_field].alias(json_field)))
     return F.concat(F.lit("["), F.array_join(F.transform(F.sort_array(keyed), lambda e: e[json_field]), ","), F.lit("]"))
+
+
+# --- equi-joins that stay balanced when a key is hot ------------------------------------------------
+
+# A key with more rows than this on one side is joined separately, salted.
+HOT_JOIN_KEY_ROWS = 1_000_000
+# At most this many hot keys are handled explicitly (there are at most rows / threshold).
+MAX_HOT_KEYS = 10_000
+
+
+def _hot_keys(df: DataFrame, key: str, threshold: int) -> dict:
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(
+        F.col("n") > threshold)
+    rows = counts.limit(MAX_HOT_KEYS + 1).collect()
+    return {} if len(rows) > MAX_HOT_KEYS else {r[key]: r["n"] for r in rows}
+
+
+def _null_columns(df: DataFrame) -> list:
+    return [F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields]
+
+
+def hot_keys(df: DataFrame, key: str, hot_key_rows: int = HOT_JOIN_KEY_ROWS) -> dict:
+    """Keys with more than ``hot_key_rows`` rows and their counts (empty when there are too many to list)."""
+    return _hot_keys(df, key, hot_key_rows)
+
+
+def skew_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, join_type: str,
+              hot_key_rows: int = HOT_JOIN_KEY_ROWS, hot_left: dict | None = None,
+              hot_right: dict | None = None) -> DataFrame:
+    """``join_tables`` on one key column, exact for every join type, with hot keys split across tasks.
+
+    Keys with more than ``hot_key_rows`` rows on a side are found with one
+    pre-aggregated count.  Other keys use the ordinary join.  For a hot key,
+    the side where it is hot is salted over several tasks and the other side
+    is replicated once per salt, so the pairs are produced in parallel; rows
+    without a partner are restored with anti-joins against the (tiny) sets of
+    hot keys present on each side.  Adaptive execution alone can split only
+    the non-preserved side of an outer join, so this is what keeps a left,
+    right or full join balanced.  ``hot_left`` / ``hot_right`` may pass
+    counts already found with ``hot_keys`` when one pair of inputs is joined
+    several times.
+    """
+    if join_type not in _SPARK_JOIN:
+        raise ValueError(f"unknown join type {join_type!r}; expected one of {JOIN_TYPES}")
+    hot_l = hot_left if hot_left is not None else _hot_keys(left, left_key, hot_key_rows)
+    hot_r = hot_right if hot_right is not None else _hot_keys(right, right_key, hot_key_rows)
+    if not hot_l and not hot_r:
+        return join_tables(left, right, [left_key], [right_key], join_type)
+    # Each hot key is salted on the side where it has more rows.
+    big_left = [k for k in set(hot_l) | set(hot_r) if hot_l.get(k, 0) >= hot_r.get(k, 0)]
+    big_right = [k for k in set(hot_l) | set(hot_r) if hot_l.get(k, 0) < hot_r.get(k, 0)]
+    hot = big_left + big_right
+    salts = max(2, min(1000, -(-max([*hot_l.values(), *hot_r.values()]) // hot_key_rows)))
+
+    def cold(df: DataFrame, key: str) -> DataFrame:
+        return df.where(F.col(key).isNull() | ~F.col(key).isin(hot))
+
+    out = join_tables(cold(left, left_key), cold(right, right_key), [left_key], [right_key], join_type)
+    semi_like = join_type in ("semi", "anti")
+    for keys, left_is_big in ((big_left, True), (big_right, False)):
+        if not keys:
+            continue
+        lh = left.where(F.col(left_key).isin(keys))
+        rh = right.where(F.col(right_key).isin(keys))
+        big, small = (lh, rh) if left_is_big else (rh, lh)
+        big_key, small_key = (left_key, right_key) if left_is_big else (right_key, left_key)
+        small_keys = F.broadcast(small.select(F.col(small_key).alias("__k")).distinct())
+        if semi_like:
+            if left_is_big:
+                part = lh.join(small_keys, F.col(left_key) == F.col("__k"), "left_semi" if join_type == "semi"
+                               else "left_anti")
+            else:  # every hot key exists on the big right side: all left rows match
+                part = lh if join_type == "semi" else lh.where(F.lit(False))
+            out = out.unionByName(part)
+            continue
+        salted = big.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)))
+        copies = small.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        sl, sr = (salted, copies) if left_is_big else (copies, salted)
+        pairs = sl.join(sr, (sl[left_key] == sr[right_key]) & (sl["__salt"] == sr["__salt"]), "inner").drop("__salt")
+        part = pairs.select(*left.columns, *right.columns)
+        preserves_big = (join_type in ("left", "full")) if left_is_big else (join_type in ("right", "full"))
+        if preserves_big:  # big rows whose key the small side lacks (small rows always find partners)
+            lonely = big.join(small_keys, F.col(big_key) == F.col("__k"), "left_anti")
+            lonely = (lonely.select(*left.columns, *_null_columns(right)) if left_is_big
+                      else lonely.select(*_null_columns(left), *right.columns))
+            part = part.unionByName(lonely)
+        out = out.unionByName(part)
+    return out

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kinfold.functions import cells
 from kinfold.functions.json import to_compact_json
 from kinfold.operators import contract as ops
-from kinfold.operators.nesting import JOIN_TYPES, join_tables, prefixed
+from kinfold.operators.nesting import JOIN_TYPES, hot_keys, prefixed, skew_join
 from kinfold.operators.ordering import with_positions
 from kinfold.session import new_work_path
 from kinfold.sinks import json_lines
@@ -126,12 +126,18 @@ def join_account_parties(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_tables_by_account(spark: SparkSession, folder: str) -> DataFrame:
-    """Accounts joined to party relations on account id under every join type, labelled."""
+    """Accounts joined to party relations on account id under every join type, labelled.
+
+    Hot account ids (such as a pooled account) are joined with salting, so
+    no join type sends all of one account's relations to one task.
+    """
     left = prefixed(tables.accounts(spark, folder).select("account_id", "load_date"), "left_")
     right = prefixed(tables.party_relations(spark, folder).select("account_id", "party_id", "load_date"), "right_")
     frames = []
+    hot_left, hot_right = hot_keys(left, "left_account_id"), hot_keys(right, "right_account_id")
     for join_type in JOIN_TYPES:
-        joined = join_tables(left, right, ["left_account_id"], ["right_account_id"], join_type)
+        joined = skew_join(left, right, "left_account_id", "right_account_id", join_type,
+                           hot_left=hot_left, hot_right=hot_right)
         if join_type in ("semi", "anti"):
             joined = joined.select("*", *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right.columns])
         frames.append(joined.select(

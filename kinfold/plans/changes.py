@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from kinfold.operators import changes as ops
 from kinfold.operators import snapshots
+from kinfold.session import new_work_path
+from kinfold.sinks.tables import write_keyed_table
 from kinfold.sources import tables
+from kinfold.streaming.common import VersionedTable
 
 DEFAULT_AS_OF = dt.datetime(2024, 2, 15, tzinfo=dt.UTC)
 DEFAULT_DIFF_DATES = (dt.date(2024, 1, 31), dt.date(2024, 3, 31))
@@ -31,16 +34,26 @@ def snapshot_diff(spark: SparkSession, folder: str, first: dt.date = DEFAULT_DIF
     return snapshots.snapshot_diff(tables.accounts(spark, folder), first, second)
 
 
-def dedup_account_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """The change feed with redelivered copies removed, and each change's delivery count."""
+def dedup_account_changes(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The change feed with redelivered copies removed, written as a table keyed by change_id."""
     deduped = ops.dedup_changes(tables.account_changes(spark, folder))
-    return deduped.select("change_id", "account_id", "op", "changed_at", "received_at", "copies")
+    table = write_keyed_table(deduped, path or new_work_path(spark, "changes-dedup"), ["change_id"])
+    return table.select("change_id", "account_id", "op", "changed_at", "received_at", "copies")
 
 
-def apply_account_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest delivered state with every change upserted in commit order."""
+def apply_account_changes(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Latest delivered state with every change upserted in commit order, merged into the master table.
+
+    The master is a versioned table: version -1 holds the delivered state,
+    version 0 the merge of the change feed.  The merge keeps each account's
+    applied order key, so merging the same changes again leaves the content
+    unchanged and a rerun is harmless.
+    """
+    master = VersionedTable(spark, path or new_work_path(spark, "account-master"))
     snapshot = snapshots.latest_snapshot(tables.accounts(spark, folder))
-    return ops.apply_changes(snapshot, tables.account_changes(spark, folder))
+    master.write(ops.master_from_snapshot(snapshot), -1)
+    master.write(ops.merge_changes(master.read(), tables.account_changes(spark, folder)), 0)
+    return ops.visible_master(master.read())
 
 
 def account_state_as_of(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -48,9 +61,14 @@ def account_state_as_of(spark: SparkSession, folder: str, as_of: dt.datetime = D
     return ops.state_as_of(tables.account_changes(spark, folder), as_of)
 
 
-def account_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Type-2 account history with validity intervals."""
-    return ops.scd2_history(tables.account_changes(spark, folder))
+def account_scd2_history(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Type-2 account history with validity intervals, written as a table keyed by account and version.
+
+    Each version is closed (``valid_to`` set, ``is_current`` false) by the
+    account's next applied change.
+    """
+    history = ops.scd2_history(tables.account_changes(spark, folder))
+    return write_keyed_table(history, path or new_work_path(spark, "account-history"), ["account_id", "version"])
 
 
 def attribute_change_cells(spark: SparkSession, folder: str) -> DataFrame:

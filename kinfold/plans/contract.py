@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kinfold.functions import cells
 from kinfold.functions.json import to_compact_json
 from kinfold.operators import contract as ops
-from kinfold.operators.nesting import JOIN_TYPES, hot_keys, prefixed, skew_join
+from kinfold.operators.nesting import JOIN_TYPES, attach_children, hot_keys, prefixed, skew_join
 from kinfold.operators.ordering import with_positions
 from kinfold.session import new_work_path
 from kinfold.sinks import json_lines
@@ -119,10 +119,10 @@ def nest_party_relations(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_account_parties(spark: SparkSession, folder: str) -> DataFrame:
     """Account rows with their nested relations; null (not empty) without relations."""
-    docs = ops.contract_documents(*_inputs(spark, folder))
-    nested_json = F.when(F.col("relation_count").isNotNull(),
-                         F.get_json_object("payload_json", "$.partyRelations"))
-    return docs.select("event_key", "load_date", "relation_count", nested_json.alias("relations_json"))
+    accounts, relations, addresses = _inputs(spark, folder)
+    nested = ops.nested_relations(relations, addresses)
+    return attach_children(accounts, nested, "account_id").select(
+        F.col("account_id").cast("string").alias("event_key"), "load_date", "relation_count", "relations_json")
 
 
 def join_tables_by_account(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Small builders for hand-written test rows."""
+"""Small builders for hand-written test rows.
+
+Every value here (names, tax ids, branch codes, addresses) is made up for the tests.
+"""
 
 from __future__ import annotations
 

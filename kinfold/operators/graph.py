@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.session import work_dir
+from kinfold.session import materialize, work_dir
 
 MAX_ROUNDS = 200
 
@@ -56,10 +56,10 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
     """
     work_dir(edges.sparkSession)  # make sure checkpoints have a shared folder
     nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node"))).distinct()
-    current = _canonical(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))).checkpoint()
+    current = materialize(_canonical(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))))
     before = _fingerprint(current)
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
+        current = materialize(_small_star(_large_star(current)))
         after = _fingerprint(current)
         if after == before:
             break

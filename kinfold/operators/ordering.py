@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinfold.session import work_dir
+from kinfold.session import materialize, work_dir
 
 _PARTITION_SHIFT = 33  # monotonically_increasing_id puts the partition index above bit 33
 
@@ -33,7 +33,7 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position
     ids = ids.withColumn("__part", F.shiftright("__id", _PARTITION_SHIFT)).withColumn(
         "__index", F.col("__id") - F.shiftleft("__part", _PARTITION_SHIFT))
     work_dir(df.sparkSession)
-    ids = ids.checkpoint()
+    ids = materialize(ids)
     counts = ids.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))
     running = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__part", F.coalesce(F.sum("__rows").over(running), F.lit(0)).alias("__offset"))

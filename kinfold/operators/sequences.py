@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinfold.session import work_dir
+from kinfold.session import materialize, work_dir
 
 _SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -80,7 +80,7 @@ def _split_scan(df: DataFrame, key: str, order: Sequence[str], lag: Sequence[str
     ids = ids.withColumn("__part", F.shiftright("__id", _SHIFT)).withColumn(
         "__idx", F.col("__id") - F.shiftleft("__part", _SHIFT)).drop("__id")
     work_dir(spark)
-    ids = ids.checkpoint()  # one materialization for the local scan and the boundary summaries
+    ids = materialize(ids)  # one materialization for the local scan and the boundary summaries
 
     group = Window.partitionBy("__part", key).orderBy("__idx")
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -36,3 +36,21 @@ def work_dir(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path below the work folder for one job's output."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it only once.
+
+    A reliable checkpoint runs the plan once for its eager count and again
+    to write the files; persisting first lets the write read the cached
+    blocks.  The cache is released once the checkpoint files exist, so the
+    result depends only on those files.
+    """
+    from pyspark import StorageLevel
+
+    work_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.text import normalize_address_text
 from kinfold.operators.matching import jaccard, trigrams
+from kinfold.session import materialize
 
 FEATURES = ["line_jaccard", "line_edit", "line_equal", "postal_equal", "city_equal", "country_equal",
             "line2_equal", "both_have_address"]
@@ -78,7 +79,7 @@ def cross_validated_scores(labels: DataFrame, addresses: DataFrame, folds: int =
     feats = pair_features(labels.select("pair_id", "party_id_a", "party_id_b"), addresses)
     labelled = feats.join(labels.select("pair_id", F.col("is_match").cast("double").alias("label")), "pair_id")
     # Written once to the checkpoint folder: every fold reads it instead of recomputing features.
-    labelled = labelled.withColumn("fold", F.pmod(F.col("pair_id"), F.lit(folds))).checkpoint()
+    labelled = materialize(labelled.withColumn("fold", F.pmod(F.col("pair_id"), F.lit(folds))))
     out = None
     for k in range(folds):
         model = train(labelled.where(F.col("fold") != k))

@@ -32,8 +32,9 @@ from kinfold.llm.tables import documents
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space as Unicode defines it; Python's own \s also holds the four separator controls.
 _SPACE = r"\t-\r \x85\xa0  -     　"
-_MAX_STATES = 120_000
-_MAX_CACHED = 250_000  # in each of two generations
+_MAX_STEPS = 300_000  # transitions kept
+_BYTES = [bytes((b,)) for b in range(256)]
+_MAX_CACHED = 200_000  # in each of two generations
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -70,10 +71,9 @@ class Transducer:
 
     def _reset(self) -> None:
         self._number = {(None, b""): 0}
-        self._key: list[tuple[bytes | None, bytes]] = [(None, b"")]
-        self._next: list[dict[int, tuple[int, bytes]]] = [{}]
-        self._open: list[tuple[list[int], tuple[bytes, ...]]] = [([0], ())]  # where tokens may begin; last tokens
-        self._end = [b""]
+        # Of each state: last token emitted, undecided bytes, where tokens may begin in them, last token at each length.
+        self._states: list[tuple[bytes | None, bytes, tuple[int, ...], tuple[bytes, ...]]] = [(None, b"", (0,), ())]
+        self._next: dict[int, tuple[int, bytes]] = {}
 
     def _split(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two tokens whose merge made ``token``; None for a single byte."""
@@ -108,7 +108,7 @@ class Transducer:
                 before, a = self.ranks[a], halves_a[1]  # leftmost merges win ties, so the left one must come earlier
             else:
                 before, b = self.ranks[b] + 1, halves_b[0]
-        if len(self._pairs) >= _MAX_STATES:
+        if len(self._pairs) >= _MAX_STEPS:
             self._pairs.clear()
         self._pairs[left, right] = free
         return free
@@ -122,56 +122,53 @@ class Transducer:
         return b"".join(reversed(tokens))
 
     def _step(self, state: int, byte: int) -> tuple[int, bytes]:
-        base, pending = self._key[state]
-        starts, last = self._open[state]
-        pending += bytes((byte,))
-        size = len(pending)
+        """Make the transition of a state on a byte."""
+        base, pending, starts, last = self._states[state]
+        pending += _BYTES[byte]
+        ranks, prefixes = self.ranks, self._prefixes
         for start in starts:
             token = pending[start:]
-            if token in self.ranks:
+            if token in ranks:
                 before = last[start - 1] if start else base
                 if before is None or self._adjacent(before, token):
                     last = (*last, token)
                     break
         # A later token can only begin where the bytes since then begin some longer token, or at the next byte.
-        starts = [s for s in starts if pending[s:] in self._prefixes]
-        starts.append(size)
-        ends = set(starts)
-        while len(ends) > 1:  # walk back to the latest token end that all of them share
-            end = max(ends)
-            ends.remove(end)
-            ends.add(end - len(last[end - 1]))
-        settled = ends.pop()
+        starts = tuple([s for s in starts if pending[s:] in prefixes])
+        size = settled = len(pending)
+        if starts:
+            ends = {*starts, size}
+            while len(ends) > 1:  # walk back to the latest token end that all of them share
+                end = max(ends)
+                ends.remove(end)
+                ends.add(end - len(last[end - 1]))
+            settled = ends.pop()
+        starts += (size,)
         emitted = b""
         if settled:
             emitted = self._settle(last, settled)
-            base, pending = last[settled - 1], pending[settled:]
-            starts, last = [s - settled for s in starts], last[settled:]
+            base, pending, last = last[settled - 1], pending[settled:], last[settled:]
+            starts = tuple([s - settled for s in starts])
         number = self._number.get((base, pending))
         if number is None:
-            number = self._number[base, pending] = len(self._key)
-            self._key.append((base, pending))
-            self._open.append((starts, last))
-            self._next.append({})
-            self._end.append(self._settle(last, len(pending)))
-        self._next[state][byte] = number, emitted
-        return number, emitted
+            number = self._number[base, pending] = len(self._states)
+            self._states.append((base, pending, starts, last))
+        self._next[state << 8 | byte] = step = number, emitted
+        return step
 
     def encode(self, piece: bytes) -> bytes:
         """Packed token ids of one piece of the split text."""
         whole = self._packed.get(piece)
         if whole is not None:
             return whole
-        if len(self._key) > _MAX_STATES:
+        if len(self._next) > _MAX_STEPS:
             self._reset()
-        state, out, steps = 0, [], self._next
+        state, out, known = 0, b"", self._next.get
         for byte in piece:
-            step = steps[state].get(byte) or self._step(state, byte)
-            state = step[0]
-            if step[1]:
-                out.append(step[1])
-        out.append(self._end[state])
-        return b"".join(out)
+            state, emitted = known(state << 8 | byte) or self._step(state, byte)
+            out += emitted
+        _, pending, _, last = self._states[state]
+        return out + self._settle(last, len(pending)) if pending else out
 
 
 class Encoder:
@@ -187,10 +184,13 @@ class Encoder:
         self._older: dict[str, bytes] = {}
 
     def _pieces(self, text: str) -> bytes:
-        return b"".join([self._transducer.encode(piece.encode()) for piece in self._split(text)])
+        return b"".join([self._spaced(p[1:]) if p[0] == " " else self._transducer.encode(p.encode()) for p in self._split(text)])
 
-    def _remember(self, chunk: str) -> bytes:
-        ids = self._older.get(chunk) or self._pieces(" " + chunk)
+    def _spaced(self, word: str) -> bytes:
+        """Ids of one piece that begins with a space."""
+        return self._known.get(word) or self._keep(word, self._older.get(word) or self._transducer.encode(b" " + word.encode()))
+
+    def _keep(self, chunk: str, ids: bytes) -> bytes:
         if len(chunk) < 64:
             if len(self._known) >= _MAX_CACHED:  # words seen again since stay, the others go
                 self._older = dict(self._known)
@@ -198,6 +198,9 @@ class Encoder:
             self._known[chunk] = ids
         return ids
 
+    def _remember(self, chunk: str) -> bytes:
+        return self._keep(chunk, self._older.get(chunk) or self._pieces(" " + chunk))
+
     def encode(self, text: str | None) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
         if not text:

@@ -26,7 +26,7 @@ from kinfold.functions import cells
 from kinfold.functions.json import add_member, to_compact_json
 from kinfold.operators.nesting import attach_children, nest_children
 
-# A payload above this many UTF-8 bytes is never built (brokers reject it anyway).
+# Relations beyond this many UTF-8 bytes continue in further payloads of the same account.
 MAX_PAYLOAD_BYTES = 100_000_000
 
 ADDRESS_COLUMNS = ["address_line_1", "address_line_2", "city", "postal_code",
@@ -65,8 +65,8 @@ def nested_relations(relations: DataFrame, addresses: DataFrame,
                      max_bytes: int = MAX_PAYLOAD_BYTES) -> DataFrame:
     """One row per non-null account id of the relations with its ordered element array.
 
-    Columns: account_id, relation_count, relations_bytes, relations_json
-    (null when the array is over ``max_bytes``).
+    Columns: account_id, relation_count, relations_bytes, part, relations_json.
+    An array over ``max_bytes`` continues in further rows (``part`` 1, 2, ...).
     """
     nested = nest_children(relation_elements(relations, addresses), "account_id", "element_json",
                            ELEMENT_SORT, max_bytes)
@@ -74,6 +74,7 @@ def nested_relations(relations: DataFrame, addresses: DataFrame,
         "account_id",
         F.col("child_count").alias("relation_count"),
         F.col("array_bytes").alias("relations_bytes"),
+        "part",
         F.col("array_json").alias("relations_json"),
     )
 
@@ -92,21 +93,18 @@ def contract_documents(accounts: DataFrame, relations: DataFrame, addresses: Dat
     """Account rows with their encoded payload and its size.
 
     Keeps every account column and adds event_key, relation_count (null
-    without relations), payload_bytes (exact, even when not built),
-    payload_built (whether it is within ``max_bytes``) and payload_json
-    (null when not built).
+    without relations), payload_bytes (of the whole event), part and
+    payload_json.  Relations over ``max_bytes`` continue in further rows with
+    ``part`` 1, 2, ..., each repeating the other members.
     """
-    return documents_with_nested(accounts, nested_relations(relations, addresses, max_bytes), max_bytes)
+    return documents_with_nested(accounts, nested_relations(relations, addresses, max_bytes))
 
 
-def documents_with_nested(accounts: DataFrame, nested: DataFrame, max_bytes: int = MAX_PAYLOAD_BYTES,
-                          key: str = "account_id") -> DataFrame:
+def documents_with_nested(accounts: DataFrame, nested: DataFrame, key: str = "account_id") -> DataFrame:
     """Attach already nested relations (see ``nested_relations``) to account rows and encode payloads.
 
-    The account part is encoded before the join, so the size gate
-    ``payload_built`` is plain arithmetic on joined columns: filtering on it
-    (as the writers do) never makes the optimizer re-encode payloads inside
-    the pushed-down filter.
+    The account part is encoded before the join, so payload sizes are plain
+    arithmetic on joined columns and reports never build a payload.
     """
     encoded = accounts.withColumn("__account_json", account_payload_json()).withColumn(
         "__account_bytes", F.octet_length("__account_json").cast("long"))
@@ -118,8 +116,8 @@ def documents_with_nested(accounts: DataFrame, nested: DataFrame, max_bytes: int
         add_member(F.col("__account_json"), _RELATIONS_MEMBER, F.col("relations_json")))
     return (
         docs.withColumn("payload_bytes", payload_bytes)
-        .withColumn("payload_built", F.col("payload_bytes") <= F.lit(max_bytes))
-        .withColumn("payload_json", F.when(F.col("payload_built"), payload))
+        .withColumn("part", F.coalesce("part", F.lit(0)))
+        .withColumn("payload_json", payload)
         .withColumn("event_key", F.col("account_id").cast("string"))
         .drop("__account_json", "__account_bytes", "relations_json", "relations_bytes")
     )
@@ -137,12 +135,11 @@ def event_messages(documents: DataFrame, event_id: Column | None = None,
 
     ``value`` is the whole event {eventHeader, keys, payload}.  The header id
     is a random UUID per row and the time the query start, unless given.
-    Oversized documents (null payload) get a null value and must be reported,
-    not published.  Columns named in ``keep`` are carried along.
+    Columns named in ``keep`` are carried along.
     """
     head = to_compact_json(F.struct(
         cells.event_header(event_id, event_time).alias("eventHeader"),
         cells.event_keys(F.col("event_key")).alias("keys"),
     ))
-    value = F.when(F.col("payload_json").isNotNull(), add_member(head, "payload", F.col("payload_json")))
+    value = add_member(head, "payload", F.col("payload_json"))
     return documents.select(*keep, F.col("event_key").alias("key"), value.alias("value"))

@@ -1,14 +1,10 @@
 """Join and nesting operators: fold child rows into one ordered JSON array per parent.
 
-Nesting is size-gated.  A first aggregation measures every parent's array
-(element count and UTF-8 bytes) with map-side partial aggregation, which is
-cheap even for a parent holding a large share of all children.  The parents
-over the byte limit are then removed from the elements *before* the shuffle
-that collects them, by a broadcast anti-join: their number is at most
-(total element bytes / limit), so with the default limit of 100 MB even
-100 TB of elements give at most a million keys (8 MB).  Such a parent keeps
-its exact count and byte size but gets a null array, so no task ever
-receives a hot parent's elements or holds an array above the limit.
+The child elements are encoded once and written to the checkpoint folder; both
+the measuring and the collecting aggregation read them from there.  A parent
+whose array would exceed the byte limit gets several arrays, each within it:
+its elements are numbered in order by range partitioning, so no task ever
+collects a hot parent's elements, and none is left out.
 """
 
 from __future__ import annotations
@@ -18,9 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Byte limits at or above this keep the set of oversized parents small enough
-# (total bytes / limit) to broadcast; smaller limits use a shuffled anti-join.
-MIN_BROADCAST_LIMIT = 1_000_000
+from kinfold.operators.ordering import with_positions
+from kinfold.session import materialize
 
 JOIN_TYPES = ("inner", "left", "right", "full", "semi", "anti")
 
@@ -75,45 +70,29 @@ def nest_children(children: DataFrame, key: str, element_json: str, sort_columns
     ascending by ``sort_columns`` (nulls first), then by their text; copies
     are kept.  Children with a null key are dropped.
 
-    Returns ``key, child_count, array_bytes, array_json`` with one row per
-    parent.  ``array_json`` is null when the array would exceed ``max_bytes``
-    UTF-8 bytes; ``child_count`` and ``array_bytes`` are always exact.
+    Returns ``key, child_count, array_bytes, part, array_json``: one row with
+    part 0 per parent, or several, numbered from 0 in element order, when the
+    array exceeds ``max_bytes`` UTF-8 bytes.  ``child_count`` and
+    ``array_bytes`` always describe the whole array.
     """
-    elements = children.where(F.col(key).isNotNull()).select(
-        key, *sort_columns, element_json, F.octet_length(element_json).cast("long").alias("__bytes")
-    )
+    elements = materialize(children.where(F.col(key).isNotNull()).select(
+        key, *sort_columns, element_json, F.octet_length(element_json).cast("long").alias("__bytes")))
     sizes = elements.groupBy(key).agg(
         F.count(F.lit(1)).alias("child_count"),
-        F.sum("__bytes").alias("__element_bytes"),
-    ).select(
-        key, "child_count",
-        (F.col("__element_bytes") + F.col("child_count") + F.lit(1)).alias("array_bytes"),
-    )
-    oversized = sizes.where(F.col("array_bytes") > F.lit(max_bytes)).select(key)
-    if max_bytes >= MIN_BROADCAST_LIMIT:
-        # At most total_bytes / max_bytes keys: small enough to broadcast.
-        oversized = F.broadcast(oversized)
+        (F.sum("__bytes") + F.count(F.lit(1)) + F.lit(1)).alias("array_bytes"),
+        F.greatest(F.lit(1), F.floor((F.lit(max_bytes) - 2) / (F.max("__bytes") + 1))).alias("__per_part"))
+    large = sizes.where(F.col("array_bytes") > F.lit(max_bytes)).select(key, "__per_part")
+    placed = elements.withColumn("part", F.lit(0).cast("long"))
+    if not large.isEmpty():
+        numbered = with_positions(elements.join(large, key), [F.col(c) for c in (key, *sort_columns, element_json)], "__at")
+        first = numbered.groupBy(key).agg(F.min("__at").alias("__first"))
+        parts = numbered.join(first, key).withColumn("part", F.floor((F.col("__at") - F.col("__first")) / F.col("__per_part")))
+        placed = placed.join(large.select(key), key, "left_anti").unionByName(parts.select(placed.columns))
     ordered = F.sort_array(F.collect_list(F.struct(*sort_columns, element_json)))
-    collected = (
-        elements.join(oversized, key, "left_anti")
-        .groupBy(key)
-        .agg(ordered.alias("__elements"))
-        .select(
-            key,
-            F.concat(
-                F.lit("["),
-                F.array_join(F.transform("__elements", lambda e: e[element_json]), ","),
-                F.lit("]"),
-            ).alias("array_json"),
-        )
-    )
-    return sizes.join(collected, key, "left")
-
-
-def sorted_json_array(elements: Column, sort_fields: Sequence[str], json_field: str) -> Column:
-    """Order an array of structs by ``sort_fields`` and join their JSON texts into one array."""
-    keyed = F.transform(elements, lambda e: F.struct(*[e[f].alias(f) for f in sort_fields], e[json_field].alias(json_field)))
-    return F.concat(F.lit("["), F.array_join(F.transform(F.sort_array(keyed), lambda e: e[json_field]), ","), F.lit("]"))
+    texts = F.array_join(F.transform("__elements", lambda e: e[element_json]), ",")
+    collected = placed.groupBy(key, "part").agg(ordered.alias("__elements")).select(
+        key, "part", F.concat(F.lit("["), texts, F.lit("]")).alias("array_json"))
+    return sizes.drop("__per_part").join(collected, key)
 
 
 # --- equi-joins that stay balanced when a key is hot ------------------------------------------------

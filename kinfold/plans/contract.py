@@ -114,13 +114,20 @@ def join_party_address(spark: SparkSession, folder: str) -> DataFrame:
 def nest_party_relations(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's ordered relation elements as one JSON array."""
     _, relations, addresses = _inputs(spark, folder)
-    return ops.nested_relations(relations, addresses).select("account_id", "relation_count", "relations_json")
+    return _single_arrays(ops.nested_relations(relations, addresses)).select(
+        "account_id", "relation_count", "relations_json")
+
+
+def _single_arrays(nested: DataFrame) -> DataFrame:
+    """One row per account; an array too long for one row is null here and counted all the same."""
+    whole = F.when(F.col("relations_bytes") <= ops.MAX_PAYLOAD_BYTES, F.col("relations_json"))
+    return nested.where("part = 0").withColumn("relations_json", whole)
 
 
 def join_account_parties(spark: SparkSession, folder: str) -> DataFrame:
     """Account rows with their nested relations; null (not empty) without relations."""
     accounts, relations, addresses = _inputs(spark, folder)
-    nested = ops.nested_relations(relations, addresses)
+    nested = _single_arrays(ops.nested_relations(relations, addresses))
     return attach_children(accounts, nested, "account_id").select(
         F.col("account_id").cast("string").alias("event_key"), "load_date", "relation_count", "relations_json")
 
@@ -198,7 +205,7 @@ def active_contract_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def contract_event_counts_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """Events per source system and load date, and how many carry relations."""
-    docs = ops.contract_documents(*_inputs(spark, folder))
+    docs = ops.contract_documents(*_inputs(spark, folder)).where("part = 0")
     return docs.groupBy("source_sys", "load_date").agg(
         F.count(F.lit(1)).alias("events"),
         F.count("relation_count").alias("with_relations"),
@@ -208,7 +215,7 @@ def contract_event_counts_by_source(spark: SparkSession, folder: str) -> DataFra
 
 def message_size_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Payload sizes per source system, for topic capacity planning."""
-    docs = ops.contract_documents(*_inputs(spark, folder))
+    docs = ops.contract_documents(*_inputs(spark, folder)).where("part = 0")
     return docs.groupBy("source_sys").agg(
         F.count(F.lit(1)).alias("events"),
         F.sum("payload_bytes").cast("long").alias("total_bytes"),
@@ -222,7 +229,7 @@ BROKER_MESSAGE_LIMIT = 1_000_000
 
 def oversized_events(documents: DataFrame, limit: int = BROKER_MESSAGE_LIMIT) -> DataFrame:
     """Events whose payload, sized without building it, is over ``limit`` bytes."""
-    return documents.where(F.col("payload_bytes") > F.lit(limit)).select(
+    return documents.where((F.col("payload_bytes") > F.lit(limit)) & (F.col("part") == 0)).select(
         "event_key", "payload_bytes", F.coalesce("relation_count", F.lit(0)).cast("long").alias("relation_count"))
 
 
@@ -238,8 +245,11 @@ REVIEW_SEED = 20240101
 def review_sample(spark: SparkSession, folder: str, fraction: float = REVIEW_FRACTION,
                   seed: int = REVIEW_SEED) -> DataFrame:
     """A repeatable Bernoulli sample of events, with their source system."""
-    docs = ops.contract_documents(*_inputs(spark, folder))
-    return docs.select("source_sys", "event_key", "payload_json").sample(fraction=fraction, seed=seed)
+    accounts, relations, addresses = _inputs(spark, folder)
+    # Chosen by a hash of the row, so the sample is the same under any partitioning and only its events are built.
+    draw = F.pmod(F.xxhash64(F.lit(seed), *accounts.columns), F.lit(1_000_000)) < F.lit(int(fraction * 1_000_000))
+    docs = ops.contract_documents(accounts.where(draw), relations, addresses)
+    return docs.select("source_sys", "event_key", "payload_json")
 
 
 # --- sinks -------------------------------------------------------------------------------------
@@ -249,14 +259,12 @@ def write_events(documents: DataFrame, path: str, event_time: dt.datetime | None
                  partition_by: tuple[str, ...] = ()) -> None:
     """Write full events (header, keys, payload) as JSON Lines into ``path``.
 
-    Documents over the size limit (null payload) are left out; report them
-    with ``oversized_events``.  ``event_time`` fixes the header time of the
+    ``event_time`` fixes the header time of the
     run; by default it is the write's start.  With ``partition_by`` only the
     partition folders written are replaced.
     """
     when = F.lit(event_time).cast("timestamp") if event_time is not None else None
-    kept = documents.where(F.col("payload_built"))
-    msgs = ops.event_messages(kept, event_time=when, keep=partition_by)
+    msgs = ops.event_messages(documents, event_time=when, keep=partition_by)
     json_lines.write_lines(msgs, path, partition_by=partition_by)
 
 
@@ -293,7 +301,7 @@ def json_roundtrip_check(spark: SparkSession, folder: str, path: str | None = No
     out = path or new_work_path(spark, "roundtrip")
     docs = ops.contract_documents(*_inputs(spark, folder))
     write_events(docs, out)
-    before = docs.where(F.col("payload_built")).select("event_key", "payload_json")
+    before = docs.select("event_key", "payload_json")
     after = parse_event_payloads(json_lines.read_lines(spark, out), "value")
     diff = multiset_difference(before, after, ["event_key"], "payload_json", ("written", "read"))
     return diff.select("side", F.explode(F.array_repeat("event_key", F.col("copies").cast("int"))).alias("event_key"))
@@ -496,8 +504,8 @@ def run_contract_job(spark: SparkSession, accounts: DataFrame, relations: DataFr
     """The contract event job: build the events once, write them, publish the written lines.
 
     The events are written as JSON Lines to ``output`` (replaced on rerun);
-    events over the payload limit are written to ``output + "_oversized"`` as
-    a report instead.  With ``topic_options`` (Kafka writer options carrying
+    those over the broker's message limit are also listed in
+    ``output + "_oversized"``.  With ``topic_options`` (Kafka writer options carrying
     run-time credentials) the very lines written are published as keyed
     messages, so both sinks see the same event ids and time.  Returns the
     report of oversized events.
@@ -507,7 +515,7 @@ def run_contract_job(spark: SparkSession, accounts: DataFrame, relations: DataFr
     when = event_time or dt.datetime.now(dt.UTC)
     docs = ops.contract_documents(accounts, relations, addresses)
     write_events(docs, output, event_time=when)
-    oversized_events(docs, ops.MAX_PAYLOAD_BYTES).write.mode("overwrite").parquet(f"{output.rstrip('/')}_oversized")
+    oversized_events(docs).write.mode("overwrite").parquet(f"{output.rstrip('/')}_oversized")
     if topic_options:
         kafka.publish(written_messages(spark, output), topic_options)
     return spark.read.parquet(f"{output.rstrip('/')}_oversized")

@@ -119,16 +119,20 @@ def test_payload_members_are_in_schema_order(spark):
                     "taxIdentifier", "contractBranchCode", "contractCountry", "partyRelations"]
 
 
-def test_size_gate_reports_exact_size_without_building(spark):
+def test_relations_over_the_limit_continue_in_further_payloads(spark):
     acc, rel, addr = frames(spark, [account(1), account(2)], [relation(1, p) for p in range(50)] + [relation(2, 7)],
                             [address(p) for p in range(50)])
     full = {r["event_key"]: r for r in contract.contract_documents(acc, rel, addr).collect()}
     limit = len(full["2"]["payload_json"].encode()) + 10
-    gated = {r["event_key"]: r for r in contract.contract_documents(acc, rel, addr, max_bytes=limit).collect()}
-    assert gated["1"]["payload_json"] is None
-    assert gated["1"]["payload_bytes"] == len(full["1"]["payload_json"].encode("utf-8"))
-    assert gated["2"]["payload_json"] == full["2"]["payload_json"]
-    assert gated["1"]["relation_count"] == 50
+    rows = contract.contract_documents(acc, rel, addr, max_bytes=limit).orderBy("part").collect()
+    parts = [r for r in rows if r["event_key"] == "1"]
+    assert [r["payload_json"] for r in rows if r["event_key"] == "2"] == [full["2"]["payload_json"]]
+    assert len(parts) > 1 and [r["part"] for r in parts] == list(range(len(parts)))
+    assert {r["payload_bytes"] for r in parts} == {len(full["1"]["payload_json"].encode("utf-8"))}
+    whole, documents = json.loads(full["1"]["payload_json"]), [json.loads(r["payload_json"]) for r in parts]
+    assert [e for d in documents for e in d.pop("partyRelations")] == whole.pop("partyRelations")
+    assert all(d == whole for d in documents)
+    assert all(m["value"] for m in contract.event_messages(contract.contract_documents(acc, rel, addr, limit)).collect())
 
 
 def test_messages_carry_header_keys_and_payload(spark):

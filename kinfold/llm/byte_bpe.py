@@ -32,9 +32,10 @@ from kinfold.llm.tables import documents
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space as Unicode defines it; Python's own \s also holds the four separator controls.
 _SPACE = r"\t-\r \x85\xa0  -     　"
-_MAX_STEPS = 300_000  # transitions kept
+_MAX_STEPS = 200_000  # transitions kept
+_TOKEN, _PREFIX = 1, 2
 _BYTES = [bytes((b,)) for b in range(256)]
-_MAX_CACHED = 200_000  # in each of two generations
+_MAX_CACHED = 120_000  # in each of two generations
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -64,7 +65,9 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self._packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
-        self._prefixes = {token[:n] for token in ranks for n in range(1, len(token))}
+        self._kinds = dict.fromkeys(ranks, _TOKEN)
+        for prefix in {token[:n] for token in ranks for n in range(1, len(token))}:
+            self._kinds[prefix] = self._kinds.get(prefix, 0) | _PREFIX
         self._halves: dict[bytes, tuple[bytes, bytes] | None] = {}
         self._pairs: dict[tuple[bytes, bytes], bool] = {}
         self._reset()
@@ -125,16 +128,18 @@ class Transducer:
         """Make the transition of a state on a byte."""
         base, pending, starts, last = self._states[state]
         pending += _BYTES[byte]
-        ranks, prefixes = self.ranks, self._prefixes
+        kinds, longer, token = self._kinds.get, [], None
         for start in starts:
-            token = pending[start:]
-            if token in ranks:
+            part = pending[start:]
+            kind = kinds(part, 0)
+            if kind & _TOKEN and token is None:
                 before = last[start - 1] if start else base
-                if before is None or self._adjacent(before, token):
-                    last = (*last, token)
-                    break
-        # A later token can only begin where the bytes since then begin some longer token, or at the next byte.
-        starts = tuple([s for s in starts if pending[s:] in prefixes])
+                if before is None or self._adjacent(before, part):
+                    token = part
+            # A later token can only begin where the bytes since then begin some longer token, or at the next byte.
+            if kind & _PREFIX:
+                longer.append(start)
+        last, starts = (*last, token), tuple(longer)
         size = settled = len(pending)
         if starts:
             ends = {*starts, size}
@@ -265,9 +270,21 @@ def decode_column(ids: Column | str, vocabulary: str) -> Column:
     return F.pandas_udf(decode, "string")(ids)
 
 
+def round_trip_column(text: Column | str, vocabulary: str) -> Column:
+    """Struct of packed token ids and the text decoded from them, made in one pass by one worker."""
+
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, decoder = shared_encoder(vocabulary), shared_decoder(vocabulary)
+        for texts in batches:
+            ids = [encoder.encode(t) for t in texts]
+            decoded = [decoder.feed(np.frombuffer(packed, "<u4").tolist(), final=True) for packed in ids]
+            yield pd.DataFrame({"ids": ids, "text": decoded})
+
+    return F.pandas_udf(both, "ids binary, text string")(text)
+
+
 def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Token count and digests of every document's ids and of the text decoded from them."""
-    path = vocabulary or default_vocabulary()
-    encoded = documents(spark, folder).select("doc_id", encode_column("text", path).alias("ids"))
-    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decode_column("ids", path), 256).alias("decoded_sha256"))
+    done = documents(spark, folder).select("doc_id", round_trip_column("text", vocabulary or default_vocabulary()).alias("t"))
+    return done.select("doc_id", (F.octet_length("t.ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("t.ids", 256).alias("ids_sha256"), F.sha2("t.text", 256).alias("decoded_sha256"))

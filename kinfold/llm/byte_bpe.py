@@ -31,7 +31,7 @@ from kinfold.llm.tables import documents
 # How a text is cut before merging: contractions, words, numbers, marks, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space as Unicode defines it; Python's own \s also holds the four separator controls.
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _MAX_STEPS = 200_000  # transitions kept
 _TOKEN, _PREFIX = 1, 2
 _BYTES = [bytes((b,)) for b in range(256)]

@@ -2,13 +2,12 @@
 
 The merge ranks are compiled, as texts need it, into a deterministic
 finite-state transducer that reads bytes and emits tokens.  It rests on two
-facts about BPE: the encoding of a prefix ends in the one vocabulary token
-that may follow the encoding before it, and whether two tokens may stand side
-by side can be read off the merges that built them.  A state holds the last
-token emitted and the bytes still undecided; a token is emitted once no
-continuation can change it, which takes at most the longest token's length of
-lookahead.  Decoding streams: an incremental UTF-8 decoder holds back the
-bytes of a character whose last token has not arrived.
+facts about BPE: a text has one encoding in which every two neighbouring tokens
+may stand side by side, and whether two tokens may can be read off the merges
+that built them.  So the last token is all the state there is, and a step looks
+ahead no further than the longest token.  Decoding streams: an incremental
+UTF-8 decoder holds back the bytes of a character whose last token has not
+arrived.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import regex
@@ -32,10 +32,9 @@ from kinfold.llm.tables import documents
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space as Unicode defines it; Python's own \s also holds the four separator controls.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_MAX_STEPS = 200_000  # transitions kept
-_TOKEN, _PREFIX = 1, 2
-_BYTES = [bytes((b,)) for b in range(256)]
-_MAX_CACHED = 120_000  # in each of two generations
+_MAX_STEPS = 400_000  # steps kept
+_MAX_CACHED = 150_000  # words, in each of two generations
+_DECODED_AT_ONCE = 1 << 16
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -60,23 +59,25 @@ def default_vocabulary(name: str = "byte_bpe_50k.tiktoken") -> str:
 
 
 class Transducer:
-    """Lazily determinised transducer from bytes to little-endian 32-bit token ids."""
+    """Lazily determinised transducer from bytes to little-endian 32-bit token ids.
+
+    A state is the last token.  Of the tokens that begin the bytes ahead and may
+    follow it, a step takes the longest; steps are worked out when first needed.
+    """
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self._packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
-        self._kinds = dict.fromkeys(ranks, _TOKEN)
-        for prefix in {token[:n] for token in ranks for n in range(1, len(token))}:
-            self._kinds[prefix] = self._kinds.get(prefix, 0) | _PREFIX
+        self._longest = ahocorasick.Automaton()
+        for token in ranks:
+            self._longest.add_word(token.decode("latin-1"), token)
+        self._longest.make_automaton()
+        # Bytes to look ahead: the longest token by its first two bytes.
+        self._reach: dict[bytes, int] = {}
+        for token in ranks:
+            self._reach[token[:2]] = max(len(token), self._reach.get(token[:2], 1))
         self._halves: dict[bytes, tuple[bytes, bytes] | None] = {}
-        self._pairs: dict[tuple[bytes, bytes], bool] = {}
-        self._reset()
-
-    def _reset(self) -> None:
-        self._number = {(None, b""): 0}
-        # Of each state: last token emitted, undecided bytes, where tokens may begin in them, last token at each length.
-        self._states: list[tuple[bytes | None, bytes, tuple[int, ...], tuple[bytes, ...]]] = [(None, b"", (0,), ())]
-        self._next: dict[int, tuple[int, bytes]] = {}
+        self._steps: dict[tuple[bytes, bytes], bytes] = {}
 
     def _split(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two tokens whose merge made ``token``; None for a single byte."""
@@ -95,85 +96,70 @@ class Transducer:
         looks at the tokens then touching at the seam: had they been allowed
         to merge before the step just undone, the seam would be gone.
         """
-        known = self._pairs.get((left, right))
-        if known is not None:
-            return known
-        a, b, before, free = left, right, 1 << 62, True
-        while free:
-            merged = self.ranks.get(a + b)
+        before = 1 << 62
+        while True:
+            merged = self.ranks.get(left + right)
             if merged is not None and merged < before:
-                free = False
-                break
-            halves_a, halves_b = self._split(a), self._split(b)
-            if halves_a is None and halves_b is None:
-                break
-            if halves_b is None or (halves_a is not None and self.ranks[a] > self.ranks[b]):
-                before, a = self.ranks[a], halves_a[1]  # leftmost merges win ties, so the left one must come earlier
+                return False
+            halves_left, halves_right = self._split(left), self._split(right)
+            if halves_left is None and halves_right is None:
+                return True
+            if halves_right is None or (halves_left is not None and self.ranks[left] > self.ranks[right]):
+                before, left = self.ranks[left], halves_left[1]  # leftmost merges win ties, so the left one must come earlier
             else:
-                before, b = self.ranks[b] + 1, halves_b[0]
-        if len(self._pairs) >= _MAX_STEPS:
-            self._pairs.clear()
-        self._pairs[left, right] = free
-        return free
-
-    def _settle(self, last: tuple[bytes, ...], end: int) -> bytes:
-        """Packed ids of the tokens that encode the first ``end`` undecided bytes."""
-        tokens = []
-        while end:
-            tokens.append(self._packed[last[end - 1]])
-            end -= len(last[end - 1])
-        return b"".join(reversed(tokens))
-
-    def _step(self, state: int, byte: int) -> tuple[int, bytes]:
-        """Make the transition of a state on a byte."""
-        base, pending, starts, last = self._states[state]
-        pending += _BYTES[byte]
-        kinds, longer, token = self._kinds.get, [], None
-        for start in starts:
-            part = pending[start:]
-            kind = kinds(part, 0)
-            if kind & _TOKEN and token is None:
-                before = last[start - 1] if start else base
-                if before is None or self._adjacent(before, part):
-                    token = part
-            # A later token can only begin where the bytes since then begin some longer token, or at the next byte.
-            if kind & _PREFIX:
-                longer.append(start)
-        last, starts = (*last, token), tuple(longer)
-        size = settled = len(pending)
-        if starts:
-            ends = {*starts, size}
-            while len(ends) > 1:  # walk back to the latest token end that all of them share
-                end = max(ends)
-                ends.remove(end)
-                ends.add(end - len(last[end - 1]))
-            settled = ends.pop()
-        starts += (size,)
-        emitted = b""
-        if settled:
-            emitted = self._settle(last, settled)
-            base, pending, last = last[settled - 1], pending[settled:], last[settled:]
-            starts = tuple([s - settled for s in starts])
-        number = self._number.get((base, pending))
-        if number is None:
-            number = self._number[base, pending] = len(self._states)
-            self._states.append((base, pending, starts, last))
-        self._next[state << 8 | byte] = step = number, emitted
-        return step
+                before, right = self.ranks[right] + 1, halves_right[0]
+
+    def _ahead(self, piece: bytes, at: int) -> bytes:
+        """The longest token that begins at a position; empty at the end."""
+        size = min(self._reach.get(piece[at:at + 2], 1), len(piece) - at)
+        while size and piece[at:at + size] not in self.ranks:
+            size -= 1
+        return piece[at:at + size]
+
+    def _step(self, last: bytes, ahead: bytes) -> bytes:
+        """The longest token that begins ``ahead`` and may follow ``last``; empty if there is none."""
+        token = ahead
+        while token and not (token in self.ranks and (not last or self._adjacent(last, token))):
+            token = token[:-1]
+        if len(self._steps) >= _MAX_STEPS:
+            self._steps.clear()
+        self._steps[last, ahead] = token
+        return token
 
     def encode(self, piece: bytes) -> bytes:
-        """Packed token ids of one piece of the split text."""
+        """Packed token ids of one piece of the split text.
+
+        A prefix has only one encoding.  So a position from which no step leads
+        on is never part of the result: the last token is taken back, the next
+        shorter one tried, and the position not entered again.
+        """
         whole = self._packed.get(piece)
         if whole is not None:
             return whole
-        if len(self._next) > _MAX_STEPS:
-            self._reset()
-        state, out, known = 0, b"", self._next.get
-        for byte in piece:
-            state, emitted = known(state << 8 | byte) or self._step(state, byte)
-            out += emitted
-        _, pending, _, last = self._states[state]
-        return out + self._settle(last, len(pending)) if pending else out
+        path = [token for _, token in self._longest.iter_long(piece.decode("latin-1"))]
+        after = path[1:]
+        steps = [*map(self._steps.get, zip(path, after))]
+        if steps == after:  # the longest token was right each time
+            return b"".join(map(self._packed.__getitem__, path))
+        good = next(i for i, (step, token) in enumerate(zip(steps, after)) if step != token)
+        path, ahead, closed = path[:good + 1], after[good], set()
+        last, at = path[-1], sum(map(len, path))
+        while at < len(piece):
+            token = self._steps.get((last, ahead))
+            if token is None:
+                token = self._step(last, ahead)
+            if not token:
+                closed.add(at)
+                ahead = path.pop()
+                at -= len(ahead)
+                ahead, last = ahead[:-1], path[-1] if path else b""
+            elif at + len(token) in closed:
+                ahead = token[:-1]
+            else:
+                path.append(token)
+                last, at = token, at + len(token)
+                ahead = self._ahead(piece, at)
+        return b"".join(map(self._packed.__getitem__, path))
 
 
 class Encoder:
@@ -244,6 +230,12 @@ class StreamDecoder:
             self._utf8.reset()
         return text
 
+    def decode(self, packed: bytes) -> str:
+        """Text of packed ids, read block by block."""
+        ids = np.frombuffer(packed, "<u4")
+        blocks = [self.feed(ids[at:at + _DECODED_AT_ONCE].tolist()) for at in range(0, len(ids), _DECODED_AT_ONCE)]
+        return "".join(blocks) + self.feed((), final=True)
+
 
 def encode_column(text: Column | str, vocabulary: str) -> Column:
     """Token ids of a text column, packed as little-endian unsigned 32-bit integers; null counts as empty.
@@ -265,7 +257,7 @@ def decode_column(ids: Column | str, vocabulary: str) -> Column:
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         decoder = shared_decoder(vocabulary)
         for packed in batches:
-            yield pd.Series([decoder.feed(np.frombuffer(ids, "<u4").tolist(), final=True) for ids in packed], dtype=object)
+            yield pd.Series([decoder.decode(ids) for ids in packed], dtype=object)
 
     return F.pandas_udf(decode, "string")(ids)
 
@@ -277,7 +269,7 @@ def round_trip_column(text: Column | str, vocabulary: str) -> Column:
         encoder, decoder = shared_encoder(vocabulary), shared_decoder(vocabulary)
         for texts in batches:
             ids = [encoder.encode(t) for t in texts]
-            decoded = [decoder.feed(np.frombuffer(packed, "<u4").tolist(), final=True) for packed in ids]
+            decoded = [decoder.decode(packed) for packed in ids]
             yield pd.DataFrame({"ids": ids, "text": decoded})
 
     return F.pandas_udf(both, "ids binary, text string")(text)

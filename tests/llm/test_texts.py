@@ -64,6 +64,19 @@ def test_tokens_equal_the_reference_tokenizer():
         assert "".join([*(decoder.feed([i]) for i in ids), decoder.feed([], final=True)]) == text
 
 
+def test_words_whose_longest_tokens_do_not_fit_together():
+    ranks = byte_bpe.load_ranks(byte_bpe.default_vocabulary())
+    expected = tiktoken.Encoding("t", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoder, decoder = byte_bpe.Encoder(ranks), byte_bpe.StreamDecoder(ranks)
+    draw = random.Random(9)
+    tokens = [t.decode() for t in ranks if t.isalpha()]
+    texts = ["".join(draw.choices(tokens, k=draw.randint(2, 8))) for _ in range(3000)]
+    for text in [*texts, "".join(draw.choices("abcdefgh", k=100_000)), "漢字" * 40_000]:
+        ids = encoder.encode(text)
+        assert np.frombuffer(ids, "<u4").tolist() == expected.encode_ordinary(text)
+        assert decoder.decode(ids) == text
+
+
 def test_packed_pieces_give_back_every_token(spark, docs):
     random.seed(4)
     rows = [(i, " ".join(random.choices(["red", "green", "blue,"], k=random.choice([0, 3, 40, 400])))) for i in range(300)]

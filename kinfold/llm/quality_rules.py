@@ -1,4 +1,4 @@
-"""Document quality rules: repetition counts and compression bands.
+"""Document quality rules: repetition and symbol counts, and compression bands.
 
 Compression tells repetitive text (it shrinks far more than prose) and
 incompressible text (keys, encoded binaries) apart from prose.  The ratio of
@@ -20,23 +20,27 @@ from pyspark.sql import functions as F
 
 from kinfold.llm.tables import documents
 
-# Zstandard (level 3) ratios of Latin-script prose by length: from this many bytes on, lowest, highest.
+# Zstandard (level 3) ratios a text may have, by length: from this many bytes on, lowest, highest.  Legal and technical
+# prose repeats its terms, so the lowest ratios leave room below it.  They stop falling where the compressor's window ends.
 RATIO_LIMITS = (
     (0, 0.40, 2.00),
-    (150, 0.45, 1.00),
-    (300, 0.50, 0.85),
-    (600, 0.48, 0.78),
-    (1200, 0.457, 0.72),
-    (2400, 0.435, 0.68),
-    (5000, 0.42, 0.66),
-    (10000, 0.398, 0.65),
-    (30000, 0.385, 0.64),
+    (150, 0.40, 1.00),
+    (300, 0.40, 0.85),
+    (600, 0.37, 0.78),
+    (1200, 0.34, 0.72),
+    (2400, 0.31, 0.68),
+    (5000, 0.28, 0.66),
+    (10000, 0.26, 0.65),
+    (30000, 0.24, 0.64),
+    (100000, 0.22, 0.64),
+    (1000000, 0.20, 0.64),
 )
 CHUNK_BYTES = 2048
-CHUNK_LIMITS = (0.465, 0.75)  # of the median full chunk, and of any full chunk
+CHUNK_LIMITS = (0.32, 0.75)  # of the median full chunk, and of any full chunk
 MIN_WORDS = 20
 WINDOW_WORDS = 8
 MAX_REPEATED_PERCENT = 30
+MAX_SYMBOLS_PERCENT = 30  # of the number of words
 _SPACES = " \t\n\r\x0b\x0c"
 _SYMBOLS = "#*$%&|<>"
 _FIELDS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -88,10 +92,11 @@ def judge(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
     failed = len(words) < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * len(words)
     whole, middle, top = ratios(data, compressor) if data else (0.0, 0.0, 0.0)
     _, low, high = RATIO_LIMITS[bisect_right(RATIO_LIMITS, len(data), key=lambda limit: limit[0]) - 1]
-    kept = not failed and low <= whole <= high
+    symbols = sum(map(text.count, _SYMBOLS))
+    kept = not failed and 100 * symbols <= MAX_SYMBOLS_PERCENT * len(words) and low <= whole <= high
     if kept and len(data) >= CHUNK_BYTES:
         kept = middle >= CHUNK_LIMITS[0] and top <= CHUNK_LIMITS[1]
-    return (len(words), len(text) - sum(map(text.count, _SPACES)), sum(map(text.count, _SYMBOLS)),
+    return (len(words), len(text) - sum(map(text.count, _SPACES)), symbols,
             repeated_lines(text), repeated, whole, middle, top, failed, kept)
 
 
@@ -108,8 +113,9 @@ def quality_report(text: Column | str) -> Column:
     Words are runs of anything but space and the control characters tab to
     carriage return.  ``base_failed`` marks texts with fewer than 20 words or
     with over 30 % of their words in repeated 8-word windows; ``kept`` also
-    asks for compression ratios inside the limits.  Null counts as empty,
-    and an empty text fails.
+    asks for at most 30 symbols (``#*$%&|<>``) per 100 words and for
+    compression ratios inside the limits.  Null counts as empty, and an empty
+    text fails.
     """
     return F.pandas_udf(_judged, _FIELDS)(text)
 

@@ -120,3 +120,13 @@ def test_compression_tells_repetition_from_prose():
     compressor = zstandard.ZstdCompressor(level=3)
     words = ["".join(random.Random(i).choices("etaoinshrdlu", k=6)) for i in range(200)]
     assert quality_rules.judge(" ".join(w for w in words for _ in range(5)), compressor)[-1] is False
+
+
+def test_long_prose_is_kept_and_symbol_litter_is_not():
+    compressor = zstandard.ZstdCompressor(level=3)
+    draw = random.Random(12)
+    stems = ["".join(draw.choices("etaoinshrdlu", k=draw.randint(2, 9))) for _ in range(1500)]
+    prose = " ".join(draw.choices(stems, [1 / (i + 1) for i in range(1500)], k=70_000))
+    for size in (5_000, 35_000, 300_000):
+        assert quality_rules.judge(prose[:size], compressor)[-1] is True
+    assert quality_rules.judge(" ".join(w + "###" for w in prose[:5000].split()), compressor)[-1] is False

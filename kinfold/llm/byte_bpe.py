@@ -53,6 +53,14 @@ def load_ranks(path: str) -> dict[bytes, int]:
             if token not in special}
 
 
+def added_tokens(path: str) -> dict[str, int]:
+    """Tokens that a tokenizer's JSON file adds to its vocabulary, found in texts before any merging; none in a rank file."""
+    if not path.endswith(".json"):
+        return {}
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file).get("added_tokens", [])}
+
+
 def default_vocabulary(name: str = "byte_bpe_50k.tiktoken") -> str:
     """Path of a vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinfold.llm.byte_bpe import SPLIT_PATTERN, default_vocabulary, load_ranks
+from kinfold.llm.byte_bpe import SPLIT_PATTERN, added_tokens, default_vocabulary, load_ranks
 from kinfold.llm.tables import documents
 
 SEQUENCE_TOKENS = 2048
@@ -39,8 +39,9 @@ _PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", p
 
 @lru_cache(maxsize=2)
 def shared_tokenizer(vocabulary: str) -> tiktoken.Encoding:
-    """One tokenizer per worker process; special tokens in a text are ordinary text."""
-    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=load_ranks(vocabulary), special_tokens={})
+    """One tokenizer per worker process; it knows the added tokens of the vocabulary, such as ``<|endoftext|>``."""
+    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=load_ranks(vocabulary),
+                             special_tokens=added_tokens(vocabulary))
 
 
 def _leaves(tree) -> list[int]:
@@ -135,7 +136,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TO
     it), ``length``, ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``
     (with the separator that ends each document), ``sequence_id`` and
     ``offset`` in that sequence, gapless from 0.  A null or empty text is its
-    separator alone; repeated rows are packed each.  Only the last tokens of
+    separator alone; an added token of the vocabulary that stands in a text
+    gets its own id; repeated rows are packed each.  Only the last tokens of
     a sequence are missing, at most one sequence's worth per ``group`` of
     remainders.
     """
@@ -143,7 +145,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TO
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = shared_tokenizer(vocabulary).encode_to_numpy
-        encoded = ((doc_id.as_py(), encode(text.as_py() or "", disallowed_special=()).astype("<u4").tobytes() + end)
+        encoded = ((doc_id.as_py(), encode(text.as_py() or "", allowed_special="all").astype("<u4").tobytes() + end)
                    for batch in batches for doc_id, text in zip(batch.column(0), batch.column(1), strict=True))
         sequence, rows = TaskContext.get().partitionId() << 33, []
         for pieces in pack(encoded, capacity, group):

@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import tiktoken
 import zstandard
+from tokenizers import Tokenizer
 
 from kinfold.llm import byte_bpe, html_text, packing, quality_rules, warc
 
@@ -96,6 +97,15 @@ def test_packed_pieces_give_back_every_token(spark, docs):
     assert 64 * len(sequences) - sum(map(len, whole.values())) / 4 < 64 * 5
 
 
+def test_added_tokens_in_a_text_get_their_own_ids(spark, docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["One text. <|endoftext|> Another  <|endoftext|><|endoftext|>\n", "<|endoftext|", "<|endoftext|>"]
+    expected = [Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids + [1] for t in texts]
+    pieces = packing.pack_documents(docs(enumerate(texts)), path).collect()
+    assert {p["doc_id"]: np.frombuffer(p["ids"], "<u4").tolist() for p in pieces} == dict(enumerate(expected))
+    assert expected[2] == [50256, 1]
+
+
 def test_differencing_gives_near_equal_windows():
     random.seed(6)
     sizes = [random.randint(1, 1000) for _ in range(400)]

@@ -74,10 +74,10 @@ def record(headers: dict[str, object], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
 
 
-def page_records(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None,
+def page_records(name: str, url: str | None, payload: bytes, digest: str, refers_to: str | None,
                  date: str, segment_bytes: int = SEGMENT_BYTES) -> list[bytes]:
-    """The records of one page: a revisit, or a response in one or more segments."""
-    own = f"<urn:page:{page_id}>"
+    """The records of one page row called ``name``: a revisit, or a response in one or more segments."""
+    own = f"<urn:page:{name}>"
     address = " ".join((url or "").split()) or None
     headers = {"WARC-Record-ID": own, "WARC-Date": date, "WARC-Target-URI": address, "WARC-Payload-Digest": f"sha256:{digest}"}
     if refers_to is not None:
@@ -91,43 +91,54 @@ def page_records(page_id: int, url: str | None, payload: bytes, digest: str, ref
     records = [record(headers | {"WARC-Segment-Number": 1}, segments[0])]
     for number, segment in enumerate(segments[1:], 2):
         records.append(record({
-            "WARC-Type": "continuation", "WARC-Record-ID": f"<urn:page:{page_id}:{number}>", "WARC-Date": date,
+            "WARC-Type": "continuation", "WARC-Record-ID": f"<urn:page:{name}:{number}>", "WARC-Date": date,
             "WARC-Segment-Origin-ID": own, "WARC-Segment-Number": number,
             "WARC-Segment-Total-Length": len(block) if number == len(segments) else None}, segment))
     return records
 
 
-def shared_payloads(pages: DataFrame) -> DataFrame:
-    """``page_id, refers_to`` of pages whose payload a page with a smaller id holds too."""
-    payload = F.coalesce("html", F.lit(""))
-    marks = pages.select("page_id", F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("size")).where(
-        F.col("size") >= LEAST_SHARED_BYTES)
-    first = marks.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("pages")).where(
-        F.col("pages") > 1).drop("pages")
-    return marks.join(first, "digest").where("page_id > refers_to").select("page_id", "refers_to").dropDuplicates(["page_id"])
+def shared_payloads(rows: DataFrame) -> DataFrame:
+    """``row_id, refers_to`` of rows (``row_id, page_id, digest, size``) whose payload an earlier row holds too.
+
+    ``refers_to`` names the first record of the row with the smallest page id.
+    """
+    marks = rows.where(F.col("size") >= LEAST_SHARED_BYTES).select("row_id", "page_id", "digest")
+    place = F.struct(F.col("page_id").isNull().alias("last"), "page_id", "row_id")
+    first = marks.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    name = F.concat_ws(":", F.coalesce(F.col("first.page_id").cast("string"), F.lit("")), "first.row_id", F.lit("1"))
+    return marks.join(first, "digest").where("row_id != first.row_id").select("row_id", name.alias("refers_to")).dropDuplicates(
+        ["row_id"])
 
 
 def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> None:
     """Write ``pages`` (``page_id, url, html``) as gzipped WARC files below ``path``.
 
-    A null ``html`` is an empty payload.  Pages are told apart by
-    ``page_id``: of rows that repeat one a single row is written, and rows
-    without one are left out.
+    Every row gets a record of its own, also one without ``page_id`` or with
+    that of another row.  Records are named by page id, a digest of the row
+    and the number among equal rows.  A null ``html`` is an empty payload.
     """
     date = dt.datetime.now(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    single = pages.select("page_id", "url", "html").where("page_id IS NOT NULL").dropDuplicates(["page_id"])
     payload = F.coalesce("html", F.lit(""))
-    linked = single.join(shared_payloads(pages), "page_id", "left").select(
-        "page_id", "url", F.sha2(payload, 256).alias("digest"), "refers_to",
-        F.when(F.col("refers_to").isNull(), payload).otherwise("").alias("html"))
+    rows = pages.select("page_id", "url", payload.alias("html"), F.sha2(payload, 256).alias("digest"),
+                        F.octet_length(payload).alias("size")).withColumn(
+        "row_id", F.sha2(F.concat_ws("|", F.col("page_id").cast("string"), "digest", "url"), 256))
+    single = rows.groupBy("row_id").agg(*[F.first(c).alias(c) for c in ("page_id", "url", "html", "digest", "size")],
+                                        F.count(F.lit(1)).alias("copies"))
+    linked = single.join(shared_payloads(rows), "row_id", "left").withColumn(
+        "html", F.when(F.col("refers_to").isNull(), F.col("html")).otherwise(""))
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                made = page_records(row["page_id"], row["url"], row["html"].encode(), row["digest"], row["refers_to"], date,
-                                    segment_bytes)
-                # The writer ends each row with the newline that is taken off here.
-                yield pa.RecordBatch.from_pydict({"value": [r[:-1].decode() for r in made]})
+                name = f"{'' if row['page_id'] is None else row['page_id']}:{row['row_id']}"
+                refers_to = row["refers_to"]
+                for copy in range(1, row["copies"] + 1):
+                    made = page_records(f"{name}:{copy}", row["url"], row["html"].encode(), row["digest"], refers_to, date,
+                                        segment_bytes)
+                    # The writer ends each row with the newline that is taken off here.
+                    yield pa.RecordBatch.from_pydict({"value": [r[:-1].decode() for r in made]})
+                    if row["size"] >= LEAST_SHARED_BYTES:
+                        refers_to = refers_to or f"{name}:1"
 
     linked.mapInArrow(records, "value string").write.option("maxRecordsPerFile", RECORDS_PER_FILE).text(
         path, compression="gzip", lineSep="\n")
@@ -186,13 +197,14 @@ def http_payload(blocks: Column | str) -> Column:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """``page_id, record_type, refers_to, payload`` of every page below ``path``.
+    """``page_id, record_type, refers_to, payload, record_id, refers_to_record`` of every page row below ``path``.
 
-    Revisits have no payload of their own.  A response whose segments are
+    ``refers_to`` is the page and ``refers_to_record`` the record that a
+    revisit names; revisits have no payload of their own.  A response whose segments are
     missing or do not add up to the stated length has a null payload.
     """
     records = read_records(spark, path)
-    page = "CAST(regexp_extract({}, 'urn:page:(-?[0-9]+)', 1) AS BIGINT)"
+    page = "TRY_CAST(regexp_extract({}, 'urn:page:(-?[0-9]+)', 1) AS BIGINT)"
     whole = records.where("segment = 0").selectExpr("record_id", "kind", "refers_to", "array(block) AS blocks")
     grouped = records.where("segment > 0").groupBy("record_id").agg(
         F.sort_array(F.collect_list(F.struct("segment", "block"))).alias("parts"), F.max("total").alias("total"))
@@ -203,7 +215,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     payload = http_payload(F.coalesce("blocks", F.array(F.lit(b"Transfer-Encoding: chunked\r\n\r\n"))))
     return both.select(F.expr(page.format("record_id")).alias("page_id"), F.col("kind").alias("record_type"),
                        F.expr(f"IF(refers_to IS NULL, NULL, {page.format('refers_to')})").alias("refers_to"),
-                       F.when(F.col("kind") == "response", payload).alias("payload"))
+                       F.when(F.col("kind") == "response", payload).alias("payload"),
+                       "record_id", F.col("refers_to").alias("refers_to_record"))
 
 
 def archived_pages(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
@@ -211,10 +224,10 @@ def archived_pages(spark: SparkSession, folder: str, path: str | None = None) ->
     path = path or new_work_path(spark, "archives")
     write_archives(corpus_table(spark, folder, "pages"), path)
     read = materialize(read_archives(spark, path).select(
-        "page_id", "record_type", "refers_to", F.octet_length("payload").cast("long").alias("payload_bytes"),
+        "page_id", "record_type", "refers_to", "record_id", "refers_to_record", F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.sha2("payload", 256).alias("payload_digest")))
     stored = read.where("record_type = 'response'").select(
-        F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("size"), F.col("payload_digest").alias("digest"))
-    return read.join(stored, "refers_to", "left").select(
+        F.col("record_id").alias("refers_to_record"), F.col("payload_bytes").alias("size"), F.col("payload_digest").alias("digest"))
+    return read.join(stored, "refers_to_record", "left").select(
         "page_id", F.coalesce("payload_bytes", "size").alias("payload_bytes"),
         F.coalesce("payload_digest", "digest").alias("payload_digest"), "record_type", "refers_to")

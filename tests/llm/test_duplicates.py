@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import functions as F
 
@@ -115,3 +116,20 @@ def test_near_copies_link_to_the_first(spark, docs):
     a = prose(31, 300)
     links = edit_fingerprints.near_copies(docs([(4, a), (2, a[:700] + prose(33, 30) + a[700:]), (3, prose(32, 300)), (9, a)])).collect()
     assert {(r["doc_id"], r["near_id"]) for r in links} == {(4, 2), (9, 4)}
+
+
+def test_copies_behind_an_unlike_representative_are_linked():
+    a, b = edit_fingerprints.fingerprints([prose(41, 300), prose(42, 300)])
+    rows = pd.DataFrame({"key": [7] * 5 + [8], "node": [1, 2, 3, 4, 5, 6], "mark": [m.tobytes() for m in (a, b, b, a, b, b)]})
+    for size in (6, 2, 1):  # a key may go on in the next batch
+        batches = [rows[at:at + size] for at in range(0, 6, size)]
+        links = pd.concat(edit_fingerprints.verified_links(batches, 0.5))
+        assert set(zip(links["a"], links["b"], strict=True)) == {(1, 4), (2, 3), (2, 5)}
+
+
+def test_every_document_has_the_class_of_its_near_copies(spark, docs, tmp_path):
+    a = prose(51, 300)
+    rows = [(4, a), (2, a[:700] + prose(53, 30) + a[700:]), (3, prose(52, 300)), (9, a), (5, None), (6, "")]
+    docs(rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = edit_fingerprints.document_edit_fingerprints(spark, str(tmp_path)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {4: 2, 2: 2, 3: 3, 9: 2, 5: 5, 6: 5}

@@ -1,5 +1,6 @@
 """HTML extraction, archives, tokens, packing and quality rules. All texts are made up."""
 
+import hashlib
 import os
 import random
 import zlib
@@ -46,6 +47,17 @@ def test_archives_return_every_payload(spark, tmp_path):
                     -7: ("response", None, shared)}
 
 
+def test_every_page_row_has_its_own_record(spark, tmp_path):
+    old, new = "<p>the page as it was</p>" * 10, "<p>the page as it is</p>" * 10
+    rows = [(1, "u", old), (1, "u", new), (2, "u", new), (None, "u", old), (None, None, "short"), (3, "u", new), (3, "u", new),
+            (4, "u", "short"), (4, "u", "short")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = warc.archived_pages(spark, str(tmp_path), str(tmp_path / "archives")).collect()
+    expected = [(str(i), len(html), hashlib.sha256(html.encode()).hexdigest()) for i, _, html in rows]
+    assert sorted((str(r["page_id"]), r["payload_bytes"], r["payload_digest"]) for r in found) == sorted(expected)
+    assert sum(r["record_type"] == "revisit" for r in found) == 4
+
+
 def test_broken_framing_gives_no_payload():
     framed = warc.chunked(b"abc" * 5000)
     assert warc.dechunked(framed) == b"abc" * 5000

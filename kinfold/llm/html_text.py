@@ -5,14 +5,16 @@ Blocks on one path are alike (all paragraphs of an article, all links of a
 menu), so length and punctuation are summed per path: article paths hold long
 punctuated text, menu paths short labels.  The two ratios are smoothed over
 the page order, fused and cut at a threshold; the chosen paths mark the
-content, and the container that holds most of it gives the article with its
-headings and short paragraphs.  Subtrees that name themselves as something
+content, and the ``article`` or ``main`` elements around it, or else the
+lowest container that holds all of it, give the article with its headings and
+short paragraphs.  Subtrees that name themselves as something
 else (``nav``, ``footer``, ``class="ad"``, ...) never count as content.
 """
 
 from __future__ import annotations
 
 import html
+import os.path
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -147,21 +149,22 @@ def content_paths(found: list[Block]) -> set[tuple[str, ...]]:
     return {kind for kind, value in score.items() if value >= limit}
 
 
+def _is_article(name: str) -> bool:
+    return name.startswith(("article.", "main."))
+
+
 def main_text(page: str | None) -> str:
     """The article of a page, its blocks joined by newlines; empty when there is none."""
     found = [b for b in blocks(page or "") if not b.aside]
     if not found:
         return ""
-    chosen = content_paths(found)
-    weight = Counter()
-    for b in found:
-        if tuple(name.rpartition(".")[0] for name in b.path) in chosen:
-            for depth in range(len(b.path) + 1):
-                weight[b.path[:depth]] += len(b.text)
-    total = weight[()]
-    if not total:
-        return ""
-    holder = max((path for path, size in weight.items() if size >= 0.7 * total), key=len)
+    kinds = content_paths(found)
+    chosen = [b for b in found if tuple(name.rpartition(".")[0] for name in b.path) in kinds]
+    inside = [(next(filter(_is_article, b.path), None), len(b.text)) for b in chosen]
+    if 2 * sum(size for name, size in inside if name) > sum(size for _, size in inside):
+        articles = {name for name, _ in inside if name}
+        return "\n".join(b.text for b in found if not articles.isdisjoint(b.path))
+    holder = tuple(os.path.commonprefix([b.path for b in chosen]))
     while holder and holder[-1].rpartition(".")[0] in LEAF_TAGS:
         holder = holder[:-1]  # one long paragraph: its container is the article
     return "\n".join(b.text for b in found if b.path[:len(holder)] == holder)

@@ -27,6 +27,16 @@ def test_article_text_without_its_surroundings():
     assert html_text.main_text(plain).split("\n") == expected
 
 
+def test_every_part_of_an_article_is_kept():
+    large, small = f"<p>{SENTENCE}</p>" * 6, f"<p>{SENTENCE}</p>" * 2
+    expected = ["Head", *[SENTENCE.strip()] * 8]
+    for inner in (f"<header><h1>Head</h1></header><div>{large}{small}</div>",
+                  f"<h1>Head</h1><section>{large}</section><section>{small}</section>"):
+        for tag in ("article", "main", "div"):
+            page = f"<nav><a>Home</a></nav><{tag}>{inner.replace('header>', 'section>') if tag == 'div' else inner}</{tag}>"
+            assert html_text.main_text(page).split("\n") == expected
+
+
 def test_odd_pages():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<script>a") == ""
     assert html_text.main_text("plain &lt; text") == "plain < text"

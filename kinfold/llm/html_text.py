@@ -7,8 +7,9 @@ punctuated text, menu paths short labels.  The two ratios are smoothed over
 the page order, fused and cut at a threshold; the chosen paths mark the
 content, and the ``article`` or ``main`` elements around it, or else the
 lowest container that holds all of it, give the article with its headings and
-short paragraphs.  Subtrees that name themselves as something
-else (``nav``, ``footer``, ``class="ad"``, ...) never count as content.
+short paragraphs.  Elements of another kind (``nav``, ``footer``, ...) never
+count as content; those only named so (``class="ad"``) do if they hold the
+article.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from kinfold.llm.tables import corpus_table
 
 # Elements whose text never belongs to an article.
 ASIDE_TAGS = frozenset("""
-    nav footer aside form button select option noscript template iframe svg canvas object menu dialog figcaption head
+    nav footer aside button select option noscript template iframe svg canvas object menu dialog figcaption head
     label input audio video map""".split())
 RAW_TAGS = frozenset("script style textarea title xmp noembed noframes".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -38,12 +39,18 @@ INLINE_TAGS = frozenset("""
     time tt u var""".split())
 # Elements that hold part of an article, never the whole.
 LEAF_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd td tr th blockquote pre".split())
-# Words in class, id or role that name something other than the article.
+# Whole names in class, id or role of something other than the article.
 ASIDE_NAMES = frozenset("""
     ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie
     cookies consent discussion disqus footer form header masthead menu modal nav navbar navigation newsletter notice
     pagination pager popup promo promoted recommended related replies respond search share sharing sidebar signup social
-    sponsor sponsored subscribe subscription toolbar widget""".split())
+    sponsor sponsored subscribe subscription toolbar widget
+    ad-banner ad-container ad-slot ad-wrapper comment-list comments-area comments-section cookie-banner cookie-bar
+    cookie-consent cookie-notice disqus-thread footer-menu main-menu main-nav nav-menu newsletter-signup page-footer
+    page-header post-comments related-articles related-posts related-stories share-buttons share-links sharing-buttons
+    site-footer site-header site-nav site-navigation social-links social-share widget-area""".split())
+# Names of an ``article`` element that is a reader's comment.
+COMMENT_NAMES = frozenset("comment comment-body reply".split())
 # A start tag on the left ends an open element on the right.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}, "option": {"option"}}
@@ -51,24 +58,26 @@ _SCOPES = frozenset("ul ol dl table article section main div nav aside footer he
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
+_POINTS = re.compile(r"[.,;:!?]")
 
 
 class Block(NamedTuple):
     text: str
     path: tuple[str, ...]  # block tags from the root, with their number on the page
     aside: bool
+    named: tuple[str, ...]  # members of the path that only their names set apart from the article
 
 
 def _names_aside(tag: str, attributes: str) -> bool:
-    if tag in ("html", "body", "article", "main") or "=" not in attributes:
+    if tag in ("html", "body", "main") or "=" not in attributes:
         return False
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
-    return not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower().replace("_", "-").split()
+    return not (COMMENT_NAMES if tag == "article" else ASIDE_NAMES).isdisjoint(names)
 
 
 def blocks(page: str) -> Iterator[Block]:
     """Text blocks of a page in order; white space inside a block is one space."""
-    stack: list[tuple[str, bool]] = []  # numbered tag, whether it or a parent is aside
+    stack: list[tuple[str, bool, bool]] = []  # numbered tag, whether it or a parent is aside, whether it is named so
     parts: list[str] = []
     at, serial = 0, 0
 
@@ -76,7 +85,8 @@ def blocks(page: str) -> Iterator[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield Block(text, tuple(name for name, _ in stack), bool(stack) and stack[-1][1])
+            yield Block(text, tuple(name for name, _, _ in stack), bool(stack) and stack[-1][1],
+                        tuple(name for name, _, named in stack if named))
 
     while found := _MARKUP.search(page, at):
         parts.append(page[at:found.start()])
@@ -113,13 +123,13 @@ def blocks(page: str) -> Iterator[Block]:
             elif open_tag in _SCOPES:
                 break
         serial += 1
-        outside = not any(name.startswith(("article.", "main.")) for name, _ in stack)
+        outside = not any(name.startswith(("article.", "main.")) for name, _, _ in stack)
         aside = (bool(stack) and stack[-1][1]) or tag in ASIDE_TAGS or (tag == "header" and outside)
         if tag in INLINE_TAGS:
             end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
             at = end.end() if end else at  # an inline advert or notice: its text goes
             continue
-        stack.append((f"{tag}.{serial}", aside or _names_aside(tag, found[3])))
+        stack.append((f"{tag}.{serial}", aside, tag == "form" or _names_aside(tag, found[3])))
     rest = page[at:]
     parts.append(rest[:rest.find("<")] if re.search(r"<[a-zA-Z/!][^>]*\Z", rest) else rest)
     yield from block()
@@ -153,9 +163,30 @@ def _is_article(name: str) -> bool:
     return name.startswith(("article.", "main."))
 
 
+def article_blocks(page: str) -> list[Block]:
+    """Blocks of a page without those set apart from the article.
+
+    A name alone sets no element apart that holds an ``article`` or ``main``,
+    or most of the punctuated text of a page with no article beside it.
+    """
+    found = [b for b in blocks(page) if not b.aside]
+    marked, above, total, holders = Counter(), {}, 0, set()
+    for b in found:
+        size = len(b.text) if _POINTS.search(b.text) else 0
+        total += size
+        for name in b.named:
+            marked[name] += size
+            above[name], below = b.path[:b.path.index(name)], b.path[b.path.index(name) + 1:]
+            if any(_is_article(inner) and inner not in b.named for inner in below):
+                holders.add(name)
+    articles = {name for b in found if holders.issuperset(b.named) and _POINTS.search(b.text) for name in b.path if _is_article(name)}
+    holders.update(name for name, size in marked.items() if 2 * size > total and articles.issubset(above[name]))
+    return [b for b in found if holders.issuperset(b.named)]
+
+
 def main_text(page: str | None) -> str:
     """The article of a page, its blocks joined by newlines; empty when there is none."""
-    found = [b for b in blocks(page or "") if not b.aside]
+    found = article_blocks(page or "")
     if not found:
         return ""
     kinds = content_paths(found)

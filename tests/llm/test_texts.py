@@ -37,6 +37,17 @@ def test_every_part_of_an_article_is_kept():
             assert html_text.main_text(page).split("\n") == expected
 
 
+def test_names_do_not_hide_the_article():
+    body, ad = f"<p>{SENTENCE}</p>" * 4, f'<div class="ad">{SENTENCE * 9}</div>'
+    expected = ["Head", *[SENTENCE.strip()] * 4]
+    for page in (f'<div class="content has-sidebar"><h1>Head</h1>{body}</div>',
+                 f'<div class="no-comments"><h1 class="article-header">Head</h1>{body}</div>',
+                 f'<div class="sidebar"><article><h1>Head</h1>{body}</article></div>{ad}',
+                 f'<form id="form"><h1>Head</h1>{body}</form>',
+                 f'{ad}<article><h1>Head</h1>{body}</article>'):
+        assert html_text.main_text(page).split("\n") == expected
+
+
 def test_odd_pages():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<script>a") == ""
     assert html_text.main_text("plain &lt; text") == "plain < text"

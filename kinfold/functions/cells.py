@@ -17,6 +17,8 @@ EVENT_TYPE = "MDM-Contract"
 MAJOR_SCHEMA_VERSION = 1
 MINOR_SCHEMA_VERSION = 0
 KEY_FIELD = "contractIdentifier"
+# Stands between the key and the part number of an event that continues in further messages.
+PART_MARK = "#"
 
 # Tags of the two legal title lines, named after their source columns.
 TITLE_LINE_TAGS = ("lgl_ttl_ln_1", "lgl_ttl_ln_2")

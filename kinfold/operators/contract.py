@@ -3,7 +3,7 @@
 Shape of one event (JSON member order is schema order)::
 
     eventHeader  {eventIdentifier, eventType, MajorSchemaVersion, MinorSchemaVersion, eventDateTime}
-    keys         [{keyField: "contractIdentifier", keyValue: account id}]
+    keys         [{keyField: "contractIdentifier", keyValue: account id, with #part from the second part on}]
     payload      {contractIdentifier, sourceSystemIdentifier, contractStartDateTime,
                   contractTitle, taxIdentifier, contractBranchCode, contractCountry,
                   partyRelations: [{partyIdentifier, partyRelationshipType,
@@ -95,7 +95,9 @@ def contract_documents(accounts: DataFrame, relations: DataFrame, addresses: Dat
     Keeps every account column and adds event_key, relation_count (null
     without relations), payload_bytes (of the whole event), part and
     payload_json.  Relations over ``max_bytes`` continue in further rows with
-    ``part`` 1, 2, ..., each repeating the other members.
+    ``part`` 1, 2, ..., each repeating the other members.  Their event_key
+    ends in the part (``7#1``), so that a topic that keeps the latest message
+    per key keeps every part.
     """
     return documents_with_nested(accounts, nested_relations(relations, addresses, max_bytes))
 
@@ -118,7 +120,8 @@ def documents_with_nested(accounts: DataFrame, nested: DataFrame, key: str = "ac
         docs.withColumn("payload_bytes", payload_bytes)
         .withColumn("part", F.coalesce("part", F.lit(0)))
         .withColumn("payload_json", payload)
-        .withColumn("event_key", F.col("account_id").cast("string"))
+        .withColumn("event_key", F.when(F.col("part") > 0, F.concat_ws(cells.PART_MARK, "account_id", "part")).otherwise(
+            F.col("account_id").cast("string")))
         .drop("__account_json", "__account_bytes", "relations_json", "relations_bytes")
     )
 

@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from kinfold.operators import contract
+from kinfold.operators import contract, topic
 from tests.helpers import account, address, frames, payloads, relation, ts
 
 
@@ -125,7 +125,7 @@ def test_relations_over_the_limit_continue_in_further_payloads(spark):
     full = {r["event_key"]: r for r in contract.contract_documents(acc, rel, addr).collect()}
     limit = len(full["2"]["payload_json"].encode()) + 10
     rows = contract.contract_documents(acc, rel, addr, max_bytes=limit).orderBy("part").collect()
-    parts = [r for r in rows if r["event_key"] == "1"]
+    parts = [r for r in rows if r["account_id"] == 1]
     assert [r["payload_json"] for r in rows if r["event_key"] == "2"] == [full["2"]["payload_json"]]
     assert len(parts) > 1 and [r["part"] for r in parts] == list(range(len(parts)))
     assert {r["payload_bytes"] for r in parts} == {len(full["1"]["payload_json"].encode("utf-8"))}
@@ -135,6 +135,18 @@ def test_relations_over_the_limit_continue_in_further_payloads(spark):
     assert all(m["value"] for m in contract.event_messages(contract.contract_documents(acc, rel, addr, limit)).collect())
 
 
+def test_a_compacted_topic_keeps_every_part_of_an_event(spark):
+    acc, rel, addr = frames(spark, [account(1)], [relation(1, p) for p in range(50)], [])
+    messages = contract.event_messages(contract.contract_documents(acc, rel, addr, max_bytes=5000))
+    log = messages.selectExpr("key AS msg_key", "value AS msg_value", "0 AS kafka_partition",
+                              "monotonically_increasing_id() AS kafka_offset", "TIMESTAMP '2024-01-01' AS published_at").localCheckpoint()
+    kept = [json.loads(r["msg_value"])["payload"]["partyRelations"] for r in topic.compacted_topic(log).collect()]
+    assert len(kept) > 1 and sum(map(len, kept)) == 50
+    assert topic.malformed_messages(log).isEmpty()
+    deleted = spark.createDataFrame([("1",)], "event_key string")
+    assert topic.tombstones(deleted, log).count() == len(kept)
+
+
 def test_messages_carry_header_keys_and_payload(spark):
     acc, rel, addr = frames(spark, [account(1), account(2), account(None)], [], [])
     docs = contract.contract_documents(acc, rel, addr)

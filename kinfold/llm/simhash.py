@@ -144,33 +144,36 @@ def near_links(marks: DataFrame, radius: int = RADIUS, tile: int = TILE) -> Data
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """``doc_id, mark, component_id`` for every row of ``docs`` (``doc_id, text``; other columns are ignored).
+    """``doc_id, mark, component_id, component, text_hash`` for every row of ``docs`` (``doc_id, text``; other columns are ignored).
 
-    ``mark`` is the fingerprint; ``component_id`` the smallest ``doc_id``
+    ``mark`` is the fingerprint and ``component`` that of the group; ``component_id`` the smallest ``doc_id``
     among the documents reachable through fingerprints at most ``radius``
     bits apart.  Null and wordless texts share fingerprint zero and are
     linked like any other.  Repeated rows are all returned.  A row without
     ``doc_id`` belongs to its group but never names it.
     """
-    marked = materialize(docs.select("doc_id", simhash_column("text", shingle_words).alias("mark")))
+    marked = materialize(docs.select("doc_id", simhash_column("text", shingle_words).alias("mark"),
+                                     F.xxhash64("text").alias("text_hash")))
     marks = marked.groupBy("mark").agg(F.min("doc_id").alias("first_id"))
     links = near_links(marks, radius)
     labels = connected_components(links, "a", "b").withColumnRenamed("node", "mark")
     placed = marks.join(labels, "mark", "left").withColumn("component", F.coalesce("component", "mark"))
     named = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return marked.join(placed.join(named, "component").select("mark", "component_id"), "mark").select(
-        "doc_id", "mark", "component_id")
+    return marked.join(placed.join(named, "component").select("mark", "component_id", "component"), "mark").select(
+        "doc_id", "mark", "component_id", "component", "text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest ``doc_id``.
 
-    All columns stay.  Of rows with the same ``doc_id`` one stays; rows
-    without ``doc_id`` cannot be told apart by it and stay.
+    All columns stay.  Different texts that share a ``doc_id`` are judged
+    each by its own group; of full copies one stays.  Rows without ``doc_id``
+    cannot be told apart by it and stay.
     """
-    survivors = near_duplicate_groups(docs, shingle_words, radius).where("doc_id = component_id").select(
-        "doc_id").distinct()
-    kept = docs.join(survivors, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    survivors = near_duplicate_groups(docs, shingle_words, radius).where("doc_id = component_id").groupBy(
+        "component").agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select("first.*")
+    kept = docs.withColumn("text_hash", F.xxhash64("text")).join(survivors, ["doc_id", "text_hash"], "left_semi").dropDuplicates(
+        ["doc_id", "text_hash"]).select(docs.columns)
     return kept.unionByName(docs.where("doc_id IS NULL"))
 
 

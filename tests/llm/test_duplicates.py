@@ -61,6 +61,12 @@ def test_one_document_of_each_near_duplicate_group_stays(spark, docs):
     assert simhash.drop_near_duplicates(docs([])).count() == 0
 
 
+def test_different_texts_with_one_id_are_kept(spark, docs):
+    a, b, c = prose(61, 200), prose(62, 200), prose(63, 200)
+    kept = simhash.drop_near_duplicates(docs([(1, a), (1, b), (1, b), (0, c), (1, c)]))
+    assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == sorted([(0, c), (1, a), (1, b)])
+
+
 def test_suffix_order_and_common_prefixes():
     random.seed(3)
     for _ in range(100):

@@ -38,19 +38,24 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df):
+def materialize(df, free_shuffles: bool = False):
     """Checkpoint ``df`` to the shared checkpoint folder, computing it only once.
 
     A reliable checkpoint runs the plan once for its eager count and again
     to write the files; persisting first lets the write read the cached
     blocks.  The cache is released once the checkpoint files exist, so the
-    result depends only on those files.
+    result depends only on those files.  ``free_shuffles`` also removes the
+    shuffle files of the plan at once, not when the driver next collects garbage.
     """
     from pyspark import StorageLevel
 
     work_dir(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return cached.checkpoint(eager=True)
+        saved = cached.checkpoint(eager=True)
+        plan = cached._jdf.queryExecution().toRdd() if free_shuffles else None
     finally:
-        cached.unpersist()
+        cached.unpersist(blocking=free_shuffles)
+    if plan is not None:
+        plan.cleanShuffleDependencies(True)
+    return saved

@@ -108,8 +108,11 @@ def suffix_order(text: bytes, depth: int = WINDOW) -> np.ndarray:
     run_end = np.where(np.append(data[1:] != data[:-1], True), np.arange(size), size)
     run_end = np.minimum.accumulate(run_end[::-1])[::-1]
     smaller = (run_end < size - 1) & (np.append(data, 0)[np.minimum(run_end + 1, size - 1)] > data)
-    direct = np.array(sorted(np.flatnonzero(smaller).tolist(), key=lambda i: text[i:i + depth]), np.int64)
+    direct = np.flatnonzero(smaller)
+    direct = direct[np.argsort(data[direct], kind="stable")]
     heads = np.searchsorted(data[direct], np.arange(257))
+    for head, end in zip(heads, heads[1:]):  # one bucket at a time: only its sort keys are in memory
+        direct[head:end] = sorted(direct[head:end].tolist(), key=lambda i: text[i:i + depth])
     buckets: list[list[np.ndarray]] = [[] for _ in range(256)]
     ordered = []
 
@@ -150,8 +153,39 @@ def common_prefixes(text: bytes, order: np.ndarray, depth: int = WINDOW) -> np.n
     return shared
 
 
+def without_periods(data: bytes) -> np.ndarray:
+    """Places of ``data`` that are left when long runs of one repeated unit lose most of their units.
+
+    Each window that starts at a place left out equals one a unit further on,
+    and no other window changes, so the rest shows the same repeats.
+    """
+    left, room = np.frombuffer(data, np.uint8), 3 * WINDOW
+    places = np.arange(len(left))
+    for unit in range(1, _SPAN + 1):
+        if len(left) <= 2 * room:
+            break
+        edges = np.flatnonzero(np.diff(np.concatenate(([0], (left[unit:] == left[:-unit]).view(np.int8), [0]))))
+        keep = np.ones(len(left), bool)
+        for start, end in zip(edges[::2], edges[1::2]):
+            if end - start > room + unit:
+                keep[start + WINDOW:start + WINDOW + (end - start - room) // unit * unit] = False
+        left, places = left[keep], places[keep]
+    return places
+
+
 def repeated_windows(bodies: list[bytes]) -> list[np.ndarray]:
     """For each segment which of its windows occur twice or more in ``bodies``."""
+    if any(len(b) > 6 * WINDOW for b in bodies):
+        places = [without_periods(b) for b in bodies]
+        found = _sorted_repeats([np.frombuffer(b, np.uint8)[at].tobytes() for b, at in zip(bodies, places)])
+        marked = [np.ones(len(b) - WINDOW + 1, bool) for b in bodies]
+        for mask, at, own in zip(marked, places, found):
+            mask[at[:len(own)]] = own
+        return marked
+    return _sorted_repeats(bodies)
+
+
+def _sorted_repeats(bodies: list[bytes]) -> list[np.ndarray]:
     text = b"".join(bodies)
     ends = np.cumsum([len(b) for b in bodies])
     usable = np.ones(len(text), bool)

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -75,6 +76,20 @@ def test_suffix_order_and_common_prefixes():
         assert order.tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_repeats_inside_periodic_runs():
+    rng = random.Random(2)
+    for _ in range(40):
+        bodies = []
+        for _ in range(rng.randint(1, 3)):
+            parts = [bytes(rng.choices(b"ab ", k=rng.choice([1, 2, 7, 50, 150]))) * rng.randint(0, 60) + bytes(rng.choices(b"abc", k=rng.randint(70, 300)))
+                     for _ in range(3)]
+            bodies.append(b"".join(parts))
+        counts = Counter(b[i:i + 200] for b in bodies for i in range(len(b) - 199))
+        expected = [[counts[b[i:i + 200]] > 1 for i in range(len(b) - 199)] for b in bodies]
+        assert [m.tolist() for m in repeated_text.repeated_windows(bodies)] == expected
+    assert repeated_text.repeated_windows([b"ab" * 500_000])[0].all()
+
+
 def covered(texts, size=200):
     places = {}
     for d, text in enumerate(texts):

@@ -15,28 +15,41 @@ from kinfold.llm.tables import corpus_table, documents
 from kinfold.session import new_work_path
 
 
+def _small_batches(spark: SparkSession) -> None:
+    """Send texts to Python workers a thousand at a time, for the rest of the session.
+
+    Documents are long rows, and several workers of an executor hold a batch at once.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+
+
 def toxicity_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic documents, as learned from the table ``labels``."""
+    _small_batches(spark)
     return toxicity.drop_toxic(docs, corpus_table(spark, sf_dir, "labels"))
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop repetitive, incompressible and very short documents."""
+    _small_batches(spark)
     return quality_rules.drop_low_quality(docs)
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    _small_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
 def repeated_text_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out long strings that occur more than once."""
+    _small_batches(spark)
     return repeated_text.drop_repeated_text(docs)
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack into sequences."""
+    _small_batches(spark)
     return packing.pack_documents(docs, default_vocabulary("byte_bpe_50k.json"))
 
 

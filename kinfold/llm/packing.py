@@ -16,6 +16,7 @@ shuffled.
 from __future__ import annotations
 
 import heapq
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -26,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinfold.llm.byte_bpe import SPLIT_PATTERN, added_tokens, default_vocabulary, load_ranks
+from kinfold.llm.byte_bpe import SPLIT_PATTERN, added_tokens, default_vocabulary, load_ranks, shared_encoder
 from kinfold.llm.tables import documents
 
 SEQUENCE_TOKENS = 2048
@@ -44,6 +45,16 @@ def shared_tokenizer(vocabulary: str) -> tiktoken.Encoding:
                              special_tokens=added_tokens(vocabulary))
 
 
+def encode(text: str, vocabulary: str) -> bytes:
+    """The token ids of ``text``, little-endian unsigned 32-bit; added tokens of the vocabulary get their own ids."""
+    try:
+        return shared_tokenizer(vocabulary).encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+    except ValueError:  # its pattern matcher gives up on very long white space
+        added = added_tokens(vocabulary)
+        parts = re.split(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True)))})", text) if added else [text]
+        return b"".join(added[p].to_bytes(_ID_BYTES, "little") if p in added else shared_encoder(vocabulary).encode(p) for p in parts)
+
+
 def _leaves(tree) -> list[int]:
     """Item numbers below nested pairs."""
     found, open_nodes = [], [tree]
@@ -144,8 +155,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TO
     end = END_OF_DOCUMENT.to_bytes(_ID_BYTES, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = shared_tokenizer(vocabulary).encode_to_numpy
-        encoded = ((doc_id.as_py(), encode(text.as_py() or "", allowed_special="all").astype("<u4").tobytes() + end)
+        encoded = ((doc_id.as_py(), encode(text.as_py() or "", vocabulary) + end)
                    for batch in batches for doc_id, text in zip(batch.column(0), batch.column(1), strict=True))
         sequence, rows = TaskContext.get().partitionId() << 33, []
         for pieces in pack(encoded, capacity, group):

@@ -361,11 +361,11 @@ def without_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFram
     corpus goes, every copy included; repeated rows count as copies.  Texts
     are judged as UTF-8 and as they came; null counts as empty.
     """
-    spans = repeated_spans(docs).select(F.col("doc_id").alias("__doc"), F.col("mark").alias("__mark"), "spans")
+    spans = repeated_spans(docs).select(F.col("doc_id").alias("__doc"), F.col("mark").alias("__mark"), F.col("spans").alias("__spans"))
     own = [F.coalesce(docs["doc_id"].cast("long"), F.lit(-1)) == F.col("__doc"),
            F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("__mark")]
     return docs.join(spans, own, "left").select(*[docs[c] for c in docs.columns], 
-                                              _without(docs["text"], F.col("spans"), whole_characters).alias("repeats"))
+                                              _without(docs["text"], F.col("__spans"), whole_characters).alias("repeats"))
 
 
 def drop_repeated_text(docs: DataFrame) -> DataFrame:

@@ -171,9 +171,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
     cannot be told apart by it and stay.
     """
     survivors = near_duplicate_groups(docs, shingle_words, radius).where("doc_id = component_id").groupBy(
-        "component").agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select("first.*")
-    kept = docs.withColumn("text_hash", F.xxhash64("text")).join(survivors, ["doc_id", "text_hash"], "left_semi").dropDuplicates(
-        ["doc_id", "text_hash"]).select(docs.columns)
+        "component").agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select("first.doc_id", F.col("first.text_hash").alias("__hash"))
+    kept = docs.withColumn("__hash", F.xxhash64("text")).join(survivors, ["doc_id", "__hash"], "left_semi").dropDuplicates(
+        ["doc_id", "__hash"]).select(docs.columns)
     return kept.unionByName(docs.where("doc_id IS NULL"))
 
 

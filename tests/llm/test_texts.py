@@ -173,3 +173,11 @@ def test_long_prose_is_kept_and_symbol_litter_is_not():
     for size in (5_000, 35_000, 300_000):
         assert quality_rules.judge(prose[:size], compressor)[-1] is True
     assert quality_rules.judge(" ".join(w + "###" for w in prose[:5000].split()), compressor)[-1] is False
+
+
+def test_very_long_white_space_is_packed():
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    whole = Tokenizer.from_file(vocabulary)
+    for text in (" " * 1_000_000 + "x", "a<|endoftext|>" + "\n" * 600_000 + " b <|endoftext|>"):
+        ids = np.frombuffer(packing.encode(text, vocabulary), "<u4").tolist()
+        assert ids == whole.encode(text, add_special_tokens=False).ids

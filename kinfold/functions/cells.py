@@ -17,7 +17,7 @@ EVENT_TYPE = "MDM-Contract"
 MAJOR_SCHEMA_VERSION = 1
 MINOR_SCHEMA_VERSION = 0
 KEY_FIELD = "contractIdentifier"
-# Stands between the key and the part number of an event that continues in further messages.
+# Stands between an account's key and the number of a relation that travels in a message of its own.
 PART_MARK = "#"
 
 # Tags of the two legal title lines, named after their source columns.

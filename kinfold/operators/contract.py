@@ -3,7 +3,7 @@
 Shape of one event (JSON member order is schema order)::
 
     eventHeader  {eventIdentifier, eventType, MajorSchemaVersion, MinorSchemaVersion, eventDateTime}
-    keys         [{keyField: "contractIdentifier", keyValue: account id, with #part from the second part on}]
+    keys         [{keyField: "contractIdentifier", keyValue: account id}]
     payload      {contractIdentifier, sourceSystemIdentifier, contractStartDateTime,
                   contractTitle, taxIdentifier, contractBranchCode, contractCountry,
                   partyRelations: [{partyIdentifier, partyRelationshipType,
@@ -36,7 +36,7 @@ ADDRESS_COLUMNS = ["address_line_1", "address_line_2", "city", "postal_code",
 ELEMENT_SORT = ["party_id", "relation_type", "relation_start_date", *ADDRESS_COLUMNS]
 
 _RELATIONS_MEMBER = "partyRelations"
-_RELATIONS_OVERHEAD = len(f',"{_RELATIONS_MEMBER}":')
+RELATIONS_OVERHEAD = len(f',"{_RELATIONS_MEMBER}":')
 
 
 def relations_with_addresses(relations: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -95,9 +95,7 @@ def contract_documents(accounts: DataFrame, relations: DataFrame, addresses: Dat
     Keeps every account column and adds event_key, relation_count (null
     without relations), payload_bytes (of the whole event), part and
     payload_json.  Relations over ``max_bytes`` continue in further rows with
-    ``part`` 1, 2, ..., each repeating the other members.  Their event_key
-    ends in the part (``7#1``), so that a topic that keeps the latest message
-    per key keeps every part.
+    ``part`` 1, 2, ..., each repeating the other members.
     """
     return documents_with_nested(accounts, nested_relations(relations, addresses, max_bytes))
 
@@ -113,19 +111,23 @@ def documents_with_nested(accounts: DataFrame, nested: DataFrame, key: str = "ac
     docs = attach_children(encoded, nested, key)
     no_relations = F.col("relation_count").isNull()
     payload_bytes = F.when(no_relations, F.col("__account_bytes")).otherwise(
-        F.col("__account_bytes") + F.lit(_RELATIONS_OVERHEAD) + F.col("relations_bytes"))
+        F.col("__account_bytes") + F.lit(RELATIONS_OVERHEAD) + F.col("relations_bytes"))
     payload = F.when(no_relations, F.col("__account_json")).otherwise(
         add_member(F.col("__account_json"), _RELATIONS_MEMBER, F.col("relations_json")))
     return (
         docs.withColumn("payload_bytes", payload_bytes)
         .withColumn("part", F.coalesce("part", F.lit(0)))
         .withColumn("payload_json", payload)
-        .withColumn("event_key", F.when(F.col("part") > 0, F.concat_ws(cells.PART_MARK, "account_id", "part")).otherwise(
-            F.col("account_id").cast("string")))
+        .withColumn("event_key", F.col("account_id").cast("string"))
         .drop("__account_json", "__account_bytes", "relations_json", "relations_bytes")
     )
 
 
+def relations_of(accounts: DataFrame, relations: DataFrame) -> DataFrame:
+    """The relation rows of the given accounts, so that a run over some accounts encodes no others."""
+    return relations.join(accounts.select("account_id"), "account_id", "left_semi")
+
+
 def contract_events(accounts: DataFrame, relations: DataFrame, addresses: DataFrame,
                     max_bytes: int = MAX_PAYLOAD_BYTES) -> DataFrame:
     """``event_key, payload_json``: one event payload per account row."""

@@ -8,6 +8,7 @@ for some jobs, other tables) as Parquet.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 from kinfold.functions import cells
 from kinfold.functions.json import to_compact_json
 from kinfold.operators import contract as ops
+from kinfold.operators import oversized
 from kinfold.operators.nesting import JOIN_TYPES, attach_children, hot_keys, prefixed, skew_join
 from kinfold.operators.ordering import with_positions
 from kinfold.session import new_work_path
-from kinfold.sinks import json_lines
+from kinfold.sinks import json_lines, kafka
+from kinfold.sinks.tables import write_table
 from kinfold.sources import tables
 
 
@@ -168,14 +171,14 @@ def source_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def sort_by_account(spark: SparkSession, folder: str) -> DataFrame:
     """Events ranked by numeric account id, null ids first."""
-    docs = ops.contract_documents(*_inputs(spark, folder)).select("account_id", "event_key")
-    return with_positions(docs, [F.col("account_id").asc_nulls_first()]).select("position", "event_key")
+    events = tables.accounts(spark, folder).select("account_id", F.col("account_id").cast("string").alias("event_key"))
+    return with_positions(events, [F.col("account_id").asc_nulls_first()]).select("position", "event_key")
 
 
 def sort_by_event_key(spark: SparkSession, folder: str) -> DataFrame:
     """Events ranked by the text of their key (code point order), null keys first."""
-    docs = ops.contract_events(*_inputs(spark, folder)).select("event_key")
-    return with_positions(docs, [F.col("event_key").asc_nulls_first()]).select("position", "event_key")
+    events = tables.accounts(spark, folder).select(F.col("account_id").cast("string").alias("event_key"))
+    return with_positions(events, [F.col("event_key").asc_nulls_first()]).select("position", "event_key")
 
 
 # --- restricted and summarized runs ----------------------------------------------------------
@@ -200,7 +203,8 @@ def contract_events_for_load_date(spark: SparkSession, folder: str,
 def active_contract_events(spark: SparkSession, folder: str) -> DataFrame:
     """Events of active accounts only; relations and addresses are not filtered."""
     accounts, relations, addresses = _inputs(spark, folder)
-    return ops.contract_events(accounts.where(F.col("active_ind") == 1), relations, addresses)
+    active = accounts.where(F.col("active_ind") == 1)
+    return ops.contract_events(active, ops.relations_of(active, relations), addresses)
 
 
 def contract_event_counts_by_source(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,15 +228,29 @@ def message_size_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-BROKER_MESSAGE_LIMIT = 1_000_000
-
-
-def oversized_events(documents: DataFrame, limit: int = BROKER_MESSAGE_LIMIT) -> DataFrame:
+def oversized_events(documents: DataFrame, limit: int = oversized.BROKER_MESSAGE_LIMIT) -> DataFrame:
     """Events whose payload, sized without building it, is over ``limit`` bytes."""
     return documents.where((F.col("payload_bytes") > F.lit(limit)) & (F.col("part") == 0)).select(
         "event_key", "payload_bytes", F.coalesce("relation_count", F.lit(0)).cast("long").alias("relation_count"))
 
 
+def oversized_event_relations(spark: SparkSession, folder: str, path: str | None = None,
+                              topic_options: Mapping[str, str] | None = None) -> DataFrame:
+    """Every relation of the events too large for the broker, staged and published as messages of their own.
+
+    Their accounts' other members are sent with the number of relations that belong to them.
+    """
+    out = path or new_work_path(spark, "oversized")
+    accounts, relations, addresses = _inputs(spark, folder)
+    elements = write_table(oversized.oversized_relations(accounts, relations, addresses), f"{out}/relations")
+    large = accounts.withColumn("event_key", F.col("account_id").cast("string")).join(elements, "event_key", "left_semi")
+    events = ops.event_messages(large.withColumn("payload_json", ops.account_payload_json()))
+    outbox = write_table(oversized.broker_messages(events, elements), f"{out}/outbox")
+    if topic_options:
+        kafka.publish(outbox, topic_options)
+    return elements
+
+
 def oversized_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Events too large for the broker: reported, never truncated or split."""
     return oversized_events(ops.contract_documents(*_inputs(spark, folder)))
@@ -248,7 +266,8 @@ def review_sample(spark: SparkSession, folder: str, fraction: float = REVIEW_FRA
     accounts, relations, addresses = _inputs(spark, folder)
     # Chosen by a hash of the row, so the sample is the same under any partitioning and only its events are built.
     draw = F.pmod(F.xxhash64(F.lit(seed), *accounts.columns), F.lit(1_000_000)) < F.lit(int(fraction * 1_000_000))
-    docs = ops.contract_documents(accounts.where(draw), relations, addresses)
+    drawn = accounts.where(draw)
+    docs = ops.contract_documents(drawn, ops.relations_of(drawn, relations), addresses)
     return docs.select("source_sys", "event_key", "payload_json")
 
 
@@ -482,6 +501,14 @@ SELECT CAST(account_id AS VARCHAR) AS event_key, octet_length(encode(payload_jso
 FROM docs WHERE octet_length(encode(payload_json)) > 1000000
 """
 
+OVERSIZED_EVENT_RELATIONS_SQL = _DOCS_SQL + """,
+large AS (SELECT DISTINCT account_id FROM docs WHERE octet_length(encode(payload_json)) > 1000000)
+SELECT CAST(n.account_id AS VARCHAR) AS event_key, e.relation_no, json_array_length(n.relations_json)::BIGINT AS relations,
+       CAST(json_extract(n.relations_json, '$[' || (e.relation_no - 1) || ']') AS VARCHAR) AS element_json
+FROM nested n JOIN large USING (account_id),
+     LATERAL (SELECT unnest(range(1, json_array_length(n.relations_json)::BIGINT + 1)) AS relation_no) e
+"""
+
 EVENTS_BY_LOAD_DATE_FOLDERS_SQL = """
 SELECT load_date, count(*) AS events, count(DISTINCT account_id) AS distinct_keys FROM accounts GROUP BY load_date
 """
@@ -498,6 +525,14 @@ def written_messages(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(json_lines.event_key_of(F.col("value")).alias("key"), F.col("value"))
 
 
+def messages_to_send(spark: SparkSession, accounts: DataFrame, relations: DataFrame, addresses: DataFrame, output: str,
+                     event_time: dt.datetime, limit: int = oversized.BROKER_MESSAGE_LIMIT) -> DataFrame:
+    """The messages for the event lines below ``output``, none over the broker's limit for its relations."""
+    elements = write_table(oversized.oversized_relations(accounts, relations, addresses, limit),
+                           f"{output.rstrip('/')}_oversized_relations")
+    return oversized.broker_messages(written_messages(spark, output), elements, F.lit(event_time).cast("timestamp"))
+
+
 def run_contract_job(spark: SparkSession, accounts: DataFrame, relations: DataFrame, addresses: DataFrame,
                      output: str, topic_options: dict[str, str] | None = None,
                      event_time: dt.datetime | None = None) -> DataFrame:
@@ -507,15 +542,14 @@ def run_contract_job(spark: SparkSession, accounts: DataFrame, relations: DataFr
     those over the broker's message limit are also listed in
     ``output + "_oversized"``.  With ``topic_options`` (Kafka writer options carrying
     run-time credentials) the very lines written are published as keyed
-    messages, so both sinks see the same event ids and time.  Returns the
+    messages, so both sinks see the same event ids and time; an oversized
+    event leaves its relations to messages of their own.  Returns the
     report of oversized events.
     """
-    from kinfold.sinks import kafka
-
     when = event_time or dt.datetime.now(dt.UTC)
     docs = ops.contract_documents(accounts, relations, addresses)
     write_events(docs, output, event_time=when)
     oversized_events(docs).write.mode("overwrite").parquet(f"{output.rstrip('/')}_oversized")
     if topic_options:
-        kafka.publish(written_messages(spark, output), topic_options)
+        kafka.publish(messages_to_send(spark, accounts, relations, addresses, output, when), topic_options)
     return spark.read.parquet(f"{output.rstrip('/')}_oversized")

@@ -6,8 +6,9 @@ import re
 
 from pyspark.sql import functions as F
 
-from kinfold.operators import contract, topic
-from tests.helpers import account, address, frames, payloads, relation, ts
+from kinfold.operators import contract, oversized, topic
+from kinfold.session import materialize
+from tests.helpers import D2, account, address, frames, payloads, relation, ts
 
 
 def test_every_account_row_gives_an_event_inactive_and_copies_included(spark):
@@ -135,16 +136,28 @@ def test_relations_over_the_limit_continue_in_further_payloads(spark):
     assert all(m["value"] for m in contract.event_messages(contract.contract_documents(acc, rel, addr, limit)).collect())
 
 
-def test_a_compacted_topic_keeps_every_part_of_an_event(spark):
-    acc, rel, addr = frames(spark, [account(1)], [relation(1, p) for p in range(50)], [])
-    messages = contract.event_messages(contract.contract_documents(acc, rel, addr, max_bytes=5000))
-    log = messages.selectExpr("key AS msg_key", "value AS msg_value", "0 AS kafka_partition",
-                              "monotonically_increasing_id() AS kafka_offset", "TIMESTAMP '2024-01-01' AS published_at").localCheckpoint()
-    kept = [json.loads(r["msg_value"])["payload"]["partyRelations"] for r in topic.compacted_topic(log).collect()]
-    assert len(kept) > 1 and sum(map(len, kept)) == 50
-    assert topic.malformed_messages(log).isEmpty()
-    deleted = spark.createDataFrame([("1",)], "event_key string")
-    assert topic.tombstones(deleted, log).count() == len(kept)
+def test_a_compacted_topic_keeps_every_relation_of_a_large_account(spark):
+    accounts = [account(1), account(1, load_date=D2, t1="Another, \"partyRelations\":[ title"), account(2), account(3), account(None)]
+    acc, rel, addr = frames(spark, accounts, [relation(1, p % 40) for p in range(50)] + [relation(2, 1), relation(9, 1)], [address(1)])
+    whole = contract.event_messages(contract.contract_documents(acc, rel, addr)).cache()
+    expected = {m["key"]: json.loads(m["value"])["payload"] for m in whole.collect()}
+    elements = oversized.oversized_relations(acc, rel, addr, limit=3000)
+    rows = elements.orderBy("relation_no").collect()
+    assert [(r["event_key"], r["relation_no"], r["relations"]) for r in rows] == [("1", i + 1, 50) for i in range(50)]
+    assert [json.loads(r["element_json"]) for r in rows] == expected["1"]["partyRelations"]
+    log = materialize(oversized.broker_messages(whole, elements).selectExpr(
+        "key AS msg_key", "value AS msg_value", "0 AS kafka_partition", "monotonically_increasing_id() AS kafka_offset",
+        "TIMESTAMP '2024-01-01' AS published_at"))
+    assert log.where("length(msg_value) > 3000 OR msg_value IS NULL").count() == 0
+    assert log.where("msg_key = '1'").count() == 2
+    kept = {r["msg_key"]: json.loads(r["msg_value"])["payload"] for r in topic.compacted_topic(log).collect()}
+    head = kept.pop("1")
+    parts = sorted((p["partyRelationNumber"], p["partyRelations"][0]) for k, p in kept.items() if k.startswith("1#"))
+    assert head.pop("partyRelationCount") == len(parts) == 50 and [p for _, p in parts] == expected["1"]["partyRelations"]
+    assert "partyRelations" not in head and set(head) | {"partyRelations"} == set(expected["1"])
+    assert {k: v for k, v in kept.items() if "#" not in k} == {k: expected[k] for k in ("2", "3")}
+    assert {r["reason"] for r in topic.malformed_messages(log).collect()} == {"null_key"}
+    assert topic.tombstones(spark.createDataFrame([("1",)], "event_key string"), log).count() == 51
 
 
 def test_messages_carry_header_keys_and_payload(spark):

@@ -51,6 +51,30 @@ def canonical_json(text: Column) -> Column:
     return F.to_json(F.try_parse_json(text))
 
 
+# Instants in a canonical event payload stand behind this text; inside a string its quotes would be escaped.
+_INSTANT_MARK = 'DateTime":{"newValue":"'
+_UTC_MILLIS = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z"
+
+
+def with_utc_instants(canonical: Column) -> Column:
+    """Canonical payload text whose instants are all written in UTC with milliseconds.
+
+    Texts that are written so already, as this library does, are left as they are.
+    """
+    def in_utc(piece: Column) -> Column:
+        text = F.substring_index(piece, '"', 1)
+        return F.concat(F.coalesce(utc_text(F.try_to_timestamp(text)), text), piece.substr(F.length(text) + 1, F.length(piece)))
+
+    pieces = F.split(canonical, _INSTANT_MARK.replace("{", r"\{"), -1)
+    rewritten = F.array_join(F.transform(pieces, lambda piece, i: F.when(i == 0, piece).otherwise(in_utc(piece))), _INSTANT_MARK)
+    return F.when(canonical.rlike(_INSTANT_MARK.replace("{", r"\{") + f'(?!{_UTC_MILLIS}")'), rewritten).otherwise(canonical)
+
+
+def payload_digest(canonical: Column) -> Column:
+    """SHA-256 of a canonical event payload; equal instants count as equal however they are written."""
+    return F.sha2(with_utc_instants(canonical), 256)
+
+
 def json_member(text: Column, path: str) -> Column:
     """Canonical JSON text of the member at ``path`` (e.g. ``$.payload``), null when absent."""
     return F.to_json(F.try_variant_get(F.try_parse_json(text), path, "variant"))

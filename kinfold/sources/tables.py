@@ -89,6 +89,17 @@ MATCH_LABELS_SCHEMA = T.StructType([
     T.StructField("reviewed_at", T.TimestampType()),
 ])
 
+SEND_LOG_SCHEMA = T.StructType([
+    T.StructField("send_id", T.LongType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("sent_at", T.TimestampType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("msg_key", T.StringType()),
+    T.StructField("value_sha256", T.StringType()),
+    T.StructField("kafka_partition", T.IntegerType()),
+    T.StructField("kafka_offset", T.LongType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "accounts": ACCOUNTS_SCHEMA,
     "party_relations": RELATIONS_SCHEMA,
@@ -97,6 +108,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "raw_feed_lines": FEED_LINES_SCHEMA,
     "event_log": EVENT_LOG_SCHEMA,
     "party_match_labels": MATCH_LABELS_SCHEMA,
+    "send_log": SEND_LOG_SCHEMA,
 }
 
 
@@ -155,5 +167,9 @@ def event_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "event_log")
 
 
+def send_log(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "send_log")
+
+
 def match_labels(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "party_match_labels")

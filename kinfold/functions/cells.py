@@ -95,7 +95,7 @@ def contract_payload(account_id: Column, source_sys: Column, start: Column, titl
     )
 
 
-def event_header(event_id: Column | None = None, event_time: Column | None = None) -> Column:
+def event_header(event_id: Column | None = None, event_time: Column | None = None, event_type: str = EVENT_TYPE) -> Column:
     """Event header: id (random UUID by default), type, schema version and event time.
 
     ``event_time`` defaults to the query's start instant, shared by all rows.
@@ -103,7 +103,7 @@ def event_header(event_id: Column | None = None, event_time: Column | None = Non
     """
     return F.struct(
         (event_id if event_id is not None else F.expr("uuid()")).alias("eventIdentifier"),
-        F.lit(EVENT_TYPE).alias("eventType"),
+        F.lit(event_type).alias("eventType"),
         F.lit(MAJOR_SCHEMA_VERSION).alias("MajorSchemaVersion"),
         F.lit(MINOR_SCHEMA_VERSION).alias("MinorSchemaVersion"),
         (event_time if event_time is not None else F.current_timestamp()).alias("eventDateTime"),

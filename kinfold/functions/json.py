@@ -42,6 +42,12 @@ def add_member(obj_json: Column, name: str, value_json: Column) -> Column:
     return F.when(value_json.isNull(), obj_json).otherwise(spliced)
 
 
+def parse_one(text: Column) -> Column:
+    """The value of a text that is exactly one JSON value, else null; the parser alone ignores what follows a value."""
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def canonical_json(text: Column) -> Column:
     """Canonical text of a JSON value: object members sorted by name, arrays kept in order.
 

@@ -135,7 +135,8 @@ def contract_events(accounts: DataFrame, relations: DataFrame, addresses: DataFr
 
 
 def event_messages(documents: DataFrame, event_id: Column | None = None,
-                   event_time: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+                   event_time: Column | None = None, keep: tuple[str, ...] = (), event_type: str = cells.EVENT_TYPE,
+                   key_field: str = cells.KEY_FIELD) -> DataFrame:
     """Keyed messages ``key, value`` for documents with an ``event_key`` and ``payload_json``.
 
     ``value`` is the whole event {eventHeader, keys, payload}.  The header id
@@ -143,8 +144,8 @@ def event_messages(documents: DataFrame, event_id: Column | None = None,
     Columns named in ``keep`` are carried along.
     """
     head = to_compact_json(F.struct(
-        cells.event_header(event_id, event_time).alias("eventHeader"),
-        cells.event_keys(F.col("event_key")).alias("keys"),
+        cells.event_header(event_id, event_time, event_type).alias("eventHeader"),
+        cells.event_keys(F.col("event_key"), key_field).alias("keys"),
     ))
     value = add_member(head, "payload", F.col("payload_json"))
     return documents.select(*keep, F.col("event_key").alias("key"), value.alias("value"))

@@ -30,7 +30,7 @@ from kinfold.llm.tables import corpus_table
 
 # Elements whose text never belongs to an article.
 ASIDE_TAGS = frozenset("""
-    nav footer aside button select option noscript template iframe svg canvas object menu dialog figcaption head
+    nav footer aside button select option noscript template iframe svg canvas object menu dialog head
     label input audio video map""".split())
 RAW_TAGS = frozenset("script style textarea title xmp noembed noframes".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -57,10 +57,28 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
 _SCOPES = frozenset("ul ol dl table article section main div nav aside footer header form body".split())
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_UNBALANCED = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>")  # a tag whose quotes do not match ends at the next bracket
+_MOST_NESTED = 512  # elements nested deeper count as part of the one around them, as in browsers
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
 _POINTS = re.compile(r"[.,;:!?]")
 
 
+def next_markup(page: str, at: int, last: int) -> re.Match | None:
+    """The next tag or comment from ``at``; ``last`` is the place of the page's last closing bracket.
+
+    Text is not read again for a tag that nothing ends.
+    """
+    while (at := page.find("<", at)) >= 0:
+        if at > last:
+            comment = page.find("<!--", at)
+            return _MARKUP.match(page, comment) if comment >= 0 else None
+        found = _MARKUP.match(page, at) or _UNBALANCED.match(page, at)
+        if found:
+            return found
+        at += 1
+    return None
+
+
 class Block(NamedTuple):
     text: str
     path: tuple[str, ...]  # block tags from the root, with their number on the page
@@ -77,18 +95,29 @@ def _names_aside(tag: str, attributes: str) -> bool:
 
 def blocks(page: str) -> Iterator[Block]:
     """Text blocks of a page in order; white space inside a block is one space."""
-    stack: list[tuple[str, bool, bool]] = []  # numbered tag, whether it or a parent is aside, whether it is named so
+    stack: list[tuple[str, bool, bool, bool]] = []  # numbered tag; it or a parent is aside; named so; in an article
+    opened: Counter[str] = Counter()  # elements of each tag in the stack, and those too deep for it
+    too_deep: Counter[str] = Counter()
     parts: list[str] = []
-    at, serial = 0, 0
+    at, serial, last = 0, 0, page.rfind(">")
+    path: tuple[str, ...] | None = ()  # of the stack, made when a block needs it
+
+    def close(depth: int) -> None:
+        nonlocal path
+        opened.subtract(name.rpartition(".")[0] for name, *_ in stack[depth:])
+        del stack[depth:]
+        path = None
 
     def block() -> Iterator[Block]:
+        nonlocal path
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield Block(text, tuple(name for name, _, _ in stack), bool(stack) and stack[-1][1],
-                        tuple(name for name, _, named in stack if named))
+            if path is None:
+                path = tuple(name for name, *_ in stack)
+            yield Block(text, path, bool(stack) and stack[-1][1], tuple(name for name, _, named, _ in stack if named))
 
-    while found := _MARKUP.search(page, at):
+    while found := next_markup(page, at, last):
         parts.append(page[at:found.start()])
         at = found.end()
         tag = (found[2] or "").lower()
@@ -103,10 +132,11 @@ def blocks(page: str) -> Iterator[Block]:
             continue
         yield from block()
         if found[1]:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0].rpartition(".")[0] == tag:
-                    del stack[depth:]
-                    break
+            if too_deep[tag]:
+                too_deep[tag] -= 1
+            elif opened[tag]:
+                close(max(i for i, (name, *_) in enumerate(stack) if name.rpartition(".")[0] == tag))
+                too_deep.clear()
             continue
         if tag in RAW_TAGS:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
@@ -115,21 +145,26 @@ def blocks(page: str) -> Iterator[Block]:
         if tag in VOID_TAGS:
             continue
         while stack and stack[-1][0].startswith(("p.", "h1.", "h2.", "h3.", "h4.", "h5.", "h6.")):
-            stack.pop()  # paragraphs and headings hold no further blocks
-        for depth in range(len(stack) - 1, -1, -1):
+            close(len(stack) - 1)  # paragraphs and headings hold no further blocks
+        for depth in range(len(stack) - 1, -1, -1) if tag in _CLOSES else ():
             open_tag = stack[depth][0].rpartition(".")[0]
-            if open_tag in _CLOSES.get(tag, ()):
-                del stack[depth:]
+            if open_tag in _CLOSES[tag]:
+                close(depth)
             elif open_tag in _SCOPES:
                 break
         serial += 1
-        outside = not any(name.startswith(("article.", "main.")) for name, _, _ in stack)
-        aside = (bool(stack) and stack[-1][1]) or tag in ASIDE_TAGS or (tag == "header" and outside)
+        within = bool(stack) and stack[-1][3]
+        aside = (bool(stack) and stack[-1][1]) or tag in ASIDE_TAGS or (tag == "header" and not within)
         if tag in INLINE_TAGS:
             end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
             at = end.end() if end else at  # an inline advert or notice: its text goes
             continue
-        stack.append((f"{tag}.{serial}", aside, tag == "form" or _names_aside(tag, found[3])))
+        if len(stack) == _MOST_NESTED:
+            too_deep[tag] += 1
+            continue
+        stack.append((f"{tag}.{serial}", aside, tag == "form" or _names_aside(tag, found[3]), within or tag in ("article", "main")))
+        opened[tag] += 1
+        path = None
     rest = page[at:]
     parts.append(rest[:rest.find("<")] if re.search(r"<[a-zA-Z/!][^>]*\Z", rest) else rest)
     yield from block()

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -48,6 +49,20 @@ def test_names_do_not_hide_the_article():
         assert html_text.main_text(page).split("\n") == expected
 
 
+def test_captions_belong_to_the_article():
+    page = f"<nav><a>Home</a></nav><article><p>{SENTENCE * 4}</p><figure><img src=a><figcaption>A view.</figcaption></figure></article>"
+    assert html_text.main_text(page) == f"{(SENTENCE * 4).strip()}\nA view."
+
+
+def test_pages_with_countless_open_tags():
+    started = time.monotonic()
+    assert html_text.main_text("Text. " + "<div " * 300_000) == "Text."
+    assert html_text.main_text("<div>" * 300_000 + SENTENCE) == SENTENCE.strip()
+    assert html_text.main_text(f"<div>{SENTENCE}" * 20_000).count("\n") == 19_999
+    assert html_text.main_text("</b></i>" * 200_000 + "<p>one" + '<a "' * 100_000).startswith("one")
+    assert time.monotonic() - started < 60
+
+
 def test_odd_pages():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<script>a") == ""
     assert html_text.main_text("plain &lt; text") == "plain < text"

@@ -4,11 +4,15 @@ Compression tells repetitive text (it shrinks far more than prose) and
 incompressible text (keys, encoded binaries) apart from prose.  The ratio of
 compressed to plain bytes falls with length, so whole documents are held
 against limits for their length, and fixed chunks against one band of their
-own, which finds bad stretches inside long documents.
+own, which finds bad stretches inside long documents.  Punctuation of prose
+costs the compressor as much a byte as the words do, while litter (``###``
+behind each word, the bars of an empty table) costs next to nothing: a text
+that compresses much better than its bare words is littered.
 """
 
 from __future__ import annotations
 
+import string
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -37,14 +41,15 @@ RATIO_LIMITS = (
 )
 CHUNK_BYTES = 2048
 CHUNK_LIMITS = (0.32, 0.75)  # of the median full chunk, and of any full chunk
+LEAST_TO_BARE_WORDS = 0.95  # ratio of a text to the ratio of its words without punctuation; prose has about 1.0 to 1.05
 MIN_WORDS = 20
 WINDOW_WORDS = 8
 MAX_REPEATED_PERCENT = 30
-MAX_SYMBOLS_PERCENT = 30  # of the number of words
 _SPACES = " \t\n\r\x0b\x0c"
 _SYMBOLS = "#*$%&|<>"
+_PUNCTUATION = string.punctuation.encode()
 _FIELDS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-           "ratio double, chunk_ratio double, top_chunk_ratio double, base_failed boolean, kept boolean")
+           "ratio double, chunk_ratio double, top_chunk_ratio double, to_bare_words double, base_failed boolean, kept boolean")
 
 
 def repeated_window_words(words: list[bytes], window: int = WINDOW_WORDS) -> int:
@@ -84,6 +89,15 @@ def ratios(data: bytes, compressor: zstandard.ZstdCompressor) -> tuple[float, fl
     return (whole, float(np.median(chunks)), max(chunks)) if chunks else (whole, whole, whole)
 
 
+def to_bare_words(words: list[bytes], compressor: zstandard.ZstdCompressor) -> float:
+    """Compression ratio of a text over that of its words without punctuation; 0 if nothing else is left."""
+    text = b" ".join(words)
+    bare = b" ".join(text.translate(None, _PUNCTUATION).split())
+    if not bare:
+        return 0.0
+    return len(compressor.compress(text)) / len(text) * len(bare) / len(compressor.compress(bare))
+
+
 def judge(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
     text = text or ""
     data = text.encode()
@@ -92,12 +106,12 @@ def judge(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
     failed = len(words) < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * len(words)
     whole, middle, top = ratios(data, compressor) if data else (0.0, 0.0, 0.0)
     _, low, high = RATIO_LIMITS[bisect_right(RATIO_LIMITS, len(data), key=lambda limit: limit[0]) - 1]
-    symbols = sum(map(text.count, _SYMBOLS))
-    kept = not failed and 100 * symbols <= MAX_SYMBOLS_PERCENT * len(words) and low <= whole <= high
+    littered = to_bare_words(words, compressor)
+    kept = not failed and low <= whole <= high and littered >= LEAST_TO_BARE_WORDS
     if kept and len(data) >= CHUNK_BYTES:
         kept = middle >= CHUNK_LIMITS[0] and top <= CHUNK_LIMITS[1]
-    return (len(words), len(text) - sum(map(text.count, _SPACES)), symbols,
-            repeated_lines(text), repeated, whole, middle, top, failed, kept)
+    return (len(words), len(text) - sum(map(text.count, _SPACES)), sum(map(text.count, _SYMBOLS)),
+            repeated_lines(text), repeated, whole, middle, top, littered, failed, kept)
 
 
 def _judged(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -113,9 +127,10 @@ def quality_report(text: Column | str) -> Column:
     Words are runs of anything but space and the control characters tab to
     carriage return.  ``base_failed`` marks texts with fewer than 20 words or
     with over 30 % of their words in repeated 8-word windows; ``kept`` also
-    asks for at most 30 symbols (``#*$%&|<>``) per 100 words and for
-    compression ratios inside the limits.  Null counts as empty, and an empty
-    text fails.
+    asks for compression ratios inside the limits: of the whole, of its fixed
+    chunks, and against the text's bare words.  Symbols (``#*$%&|<>``) and
+    repeated lines are only counted.  Null counts as empty, and an empty text
+    fails.
     """
     return F.pandas_udf(_judged, _FIELDS)(text)
 

@@ -38,8 +38,8 @@ THREATS = frozenset("""
     kill hurt destroy beat burn stab shoot umbringen töten verprügeln tuer frapper détruire matar golpear destruir""".split())
 INTENT = frozenset("will gonna shall going werde werden vais allons voy vamos".split())
 TARGETS = frozenset("""
-    you your yours yourself u they them he she du dich dir ihr euch sie tu toi te vous ils elles tú ti vosotros ellos
-    ustedes""".split())
+    you your yours yourself u they them he him she her du dich dir ihr ihn euch sie tu toi te vous ils elles tú ti vosotros
+    ellos ustedes""".split())
 NEGATIONS = frozenset("not no never neither without nicht kein keine nie ne pas jamais sans nunca jamás sin".split())
 REPORTS = frozenset("""
     said says quoted quote reported reportedly wrote claimed sagte schrieb zitierte laut disait écrit selon dijo escribió
@@ -83,7 +83,7 @@ NEGATION = {(n, s): max(0, n - 1) for n in range(REACH + 1) for s in ("word", "t
 NEGATION |= {(n, "negation"): REACH for n in range(REACH + 1)}
 REPORTED = {(0, "report"): 1}
 TARGET = {(0, "target"): 1}
-INTENDED = {(0, "intent"): 1}
+INTENDED = {(0, "intent"): 1, (1, "threat"): 2}  # 2: a threat was uttered and completes once it has a target
 TRANSDUCERS = (NEGATION, REPORTED, TARGET, INTENDED)
 START = (0, 0, 0, 0)
 
@@ -102,9 +102,10 @@ class Grammar:
                 t.get((own, symbol), own) for t, own in zip(TRANSDUCERS, state, strict=True))
             negated, reported, aimed, intended = state
             kind = None
-            if symbol == "insult" or (symbol == "threat" and intended and aimed):
+            threatened = (symbol == "threat" and intended and aimed) or (symbol == "target" and intended == 2 and not aimed)
+            if symbol == "insult" or threatened:
                 kind = ("reported" if reported else "negated" if negated else
-                        "threat" if symbol == "threat" else "aimed" if aimed else "plain")
+                        "threat" if threatened else "aimed" if aimed else "plain")
             known = self._steps[state, symbol] = after, kind
         return known
 

@@ -34,6 +34,10 @@ def test_clauses_decide_the_kind_of_a_match():
     assert kinds("they said idiot; dummerweise") == {"reported": 1, "plain": 1, "clauses": 2}
     assert kinds("you will be hurt; hurt") == {"threat": 1, "clauses": 1}
     assert kinds("I will make you hurt") == {"threat": 1, "clauses": 1}
+    for threat in ("I will kill you", "We are going to hurt you.", "I will beat him", "I will kill and burn them"):
+        assert kinds(threat) == {"threat": 1, "clauses": 1}
+    assert kinds("I will not hurt you") == {"negated": 1, "clauses": 1}
+    assert kinds("I will beat the eggs. You know. They kill time; will you") == {}
 
 
 def test_odd_rows_are_scored(spark, docs):

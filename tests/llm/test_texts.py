@@ -187,7 +187,14 @@ def test_long_prose_is_kept_and_symbol_litter_is_not():
     prose = " ".join(draw.choices(stems, [1 / (i + 1) for i in range(1500)], k=70_000))
     for size in (5_000, 35_000, 300_000):
         assert quality_rules.judge(prose[:size], compressor)[-1] is True
-    assert quality_rules.judge(" ".join(w + "###" for w in prose[:5000].split()), compressor)[-1] is False
+    draw = random.Random(3)
+    for litter in ("###", " |", "***$$$"):
+        for size in (1_500, 5_000, 100_000):
+            words = prose[:size].split()
+            assert quality_rules.judge(" ".join(w + litter for w in words), compressor)[-1] is False
+    # Quotes, brackets and dashes of ordinary prose are no litter, and neither are the symbols of an odd formula.
+    marked = " ".join(w + draw.choice(["", "", "", "", "", ",", ".", ";", ")", '"', " -", " & x", " < 3"]) for w in prose[:20_000].split())
+    assert quality_rules.judge(marked, compressor)[-1] is True
 
 
 def test_very_long_white_space_is_packed():

@@ -22,6 +22,12 @@ def to_compact_json(col: Column) -> Column:
     return F.to_json(col, JSON_OPTIONS)
 
 
+def value_json(col: Column) -> Column:
+    """Any value, a plain string or instant too, as compact JSON; null stays null."""
+    listed = to_compact_json(F.array(col))
+    return F.when(col.isNotNull(), listed.substr(F.lit(2), F.length(listed) - 2))
+
+
 def utc_text(ts: Column) -> Column:
     """An instant as UTC text ``yyyy-MM-ddTHH:mm:ss.SSSZ``, independent of the session zone."""
     return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz")),

@@ -49,16 +49,19 @@ def address_cell() -> Column:
     return cells.optional_address_cell(*[F.col(c) for c in ADDRESS_COLUMNS])
 
 
+def relation_element_json() -> Column:
+    """One encoded child element over the relation and address columns of the current frame."""
+    return to_compact_json(cells.party_relation_element(
+        F.col("party_id"), F.col("relation_type"), F.col("relation_start_date"), address_cell()))
+
+
 def relation_elements(relations: DataFrame, addresses: DataFrame) -> DataFrame:
     """One encoded child element per relation and matching address.
 
     Columns: account_id, the ``ELEMENT_SORT`` columns and ``element_json``.
     """
     joined = relations_with_addresses(relations, addresses)
-    element = cells.party_relation_element(
-        F.col("party_id"), F.col("relation_type"), F.col("relation_start_date"), address_cell()
-    )
-    return joined.select("account_id", *ELEMENT_SORT, to_compact_json(element).alias("element_json"))
+    return joined.select("account_id", *ELEMENT_SORT, relation_element_json().alias("element_json"))
 
 
 def nested_relations(relations: DataFrame, addresses: DataFrame,
@@ -79,13 +82,18 @@ def nested_relations(relations: DataFrame, addresses: DataFrame,
     )
 
 
-def account_payload_json() -> Column:
-    """The account part of the payload as JSON, over the account columns of the current frame."""
-    return to_compact_json(cells.contract_payload(
+def account_payload() -> Column:
+    """The account part of the payload, over the account columns of the current frame."""
+    return cells.contract_payload(
         F.col("account_id"), F.col("source_sys"), F.col("account_start_date"),
         F.col("legal_title_1"), F.col("legal_title_2"), F.col("tax_id_type"), F.col("tax_id"),
         F.col("branch_code"), F.col("country"),
-    ))
+    )
+
+
+def account_payload_json() -> Column:
+    """The account part of the payload as JSON."""
+    return to_compact_json(account_payload())
 
 
 def contract_documents(accounts: DataFrame, relations: DataFrame, addresses: DataFrame,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kinfold.functions.cells import change_cell
 from kinfold.functions.json import add_member, to_compact_json
 from kinfold.operators.contract import MAX_PAYLOAD_BYTES
-from kinfold.operators.nesting import attach_children, nest_children
+from kinfold.operators.nesting import attach_arrays, nest_children
 
 
 def order_elements(orders: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def customer_events(customers: DataFrame, orders: DataFrame, nations: DataFrame,
     nested = nest_children(order_elements(orders), "o_custkey", "element_json", ["o_orderkey"], max_bytes)
     nation = nations.select(F.col("n_nationkey"), F.col("n_name"))
     cust = customers.join(nation, customers["c_nationkey"] == nation["n_nationkey"], "left")
-    docs = attach_children(cust, nested.withColumnRenamed("o_custkey", "c_custkey"), "c_custkey")
+    docs = attach_arrays(cust, nested.withColumnRenamed("o_custkey", "c_custkey"), "c_custkey")
     head = to_compact_json(F.struct(
         change_cell(F.col("c_custkey").cast("string")).alias("customerIdentifier"),
         change_cell(F.col("c_name")).alias("customerName"),

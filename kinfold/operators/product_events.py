@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kinfold.functions.cells import change_cell
 from kinfold.functions.json import add_member, to_compact_json
 from kinfold.operators.contract import MAX_PAYLOAD_BYTES
-from kinfold.operators.nesting import attach_children, nest_children
+from kinfold.operators.nesting import attach_arrays, nest_children
 
 _LINE_SORT = ["l_orderkey", "l_linenumber", "l_shipdate"]
 
@@ -37,9 +37,9 @@ def product_events(products: DataFrame, suppliers: DataFrame, lines: DataFrame,
     elements = served.select(F.col("l_partkey").alias("p_partkey"), "l_suppkey", "part",
                              add_member(supplier, "orderLines", F.col("lines_json")).alias("supplier_json"))
     nested = nest_children(elements, "p_partkey", "supplier_json", ["l_suppkey", "part"], max_bytes).select(
-        "p_partkey", F.col("array_json").alias("suppliers_json"))
+        "p_partkey", "part", F.col("array_json").alias("suppliers_json"))
     product = to_compact_json(F.struct(
         change_cell(F.col("p_partkey").cast("string")).alias("productIdentifier"), change_cell(F.col("p_name")).alias("productName"),
         change_cell(F.col("p_brand")).alias("productBrand"), change_cell(F.col("p_type")).alias("productType")))
-    return attach_children(products, nested, "p_partkey").select(
+    return attach_arrays(products, nested, "p_partkey").select(
         F.col("p_partkey").cast("string").alias("event_key"), add_member(product, "suppliers", F.col("suppliers_json")).alias("payload_json"))

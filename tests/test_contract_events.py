@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from kinfold.operators import contract, oversized, topic
+from kinfold.operators import contract, nesting, oversized, topic
 from kinfold.session import materialize
 from tests.helpers import D2, account, address, frames, payloads, relation, ts
 
@@ -136,6 +136,20 @@ def test_relations_over_the_limit_continue_in_further_payloads(spark):
     assert all(m["value"] for m in contract.event_messages(contract.contract_documents(acc, rel, addr, limit)).collect())
 
 
+def test_long_relations_are_held_in_small_parts_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(nesting, "PART_BYTES", 1000)
+    acc, rel, addr = frames(spark, [account(1), account(2)], [relation(1, p) for p in range(200)] + [relation(2, p) for p in range(20)], [])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        nested = contract.nested_relations(rel, addr, max_bytes=10_000).collect()
+        rows = contract.contract_documents(acc, rel, addr, max_bytes=10_000).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(len(r["relations_json"]) for r in nested if r["account_id"] == 1) <= 1000
+    assert [r["part"] for r in nested if r["account_id"] == 2] == [0] and len(rows) == len(nested)
+    assert len({r["task"] for r in rows if r["account_id"] == 1}) > 3
+
+
 def test_a_compacted_topic_keeps_every_relation_of_a_large_account(spark):
     accounts = [account(1), account(1, load_date=D2, t1="Another, \"partyRelations\":[ title"), account(2), account(3), account(None)]
     acc, rel, addr = frames(spark, accounts, [relation(1, p % 40) for p in range(50)] + [relation(2, 1), relation(9, 1)], [address(1)])

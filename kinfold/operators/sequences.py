@@ -55,6 +55,8 @@ def scan_within_key(df: DataFrame, key: str, order: Sequence[str], lag: Sequence
 def _window_scan(df: DataFrame, key: str, order: Sequence[str], lag: Sequence[str], lead: Sequence[str],
                  running: Column | None, later_min: str | None) -> DataFrame:
     w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    # Later rows come first here: a frame that only grows is read once, one that shrinks is read anew for every row.
+    backwards = Window.partitionBy(key).orderBy(*[F.col(c).desc_nulls_last() for c in order]).rowsBetween(Window.unboundedPreceding, -1)
     flag = (running if running is not None else F.lit(False)).cast("int")
     rn = F.row_number().over(w)
     return df.select(
@@ -65,7 +67,7 @@ def _window_scan(df: DataFrame, key: str, order: Sequence[str], lag: Sequence[st
         (rn < F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias(
             "has_next"),
         F.sum(flag).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("long").alias("running"),
-        *([F.min(later_min).over(w.rowsBetween(1, Window.unboundedFollowing)).alias("later_min")] if later_min else []),
+        *([F.min(later_min).over(backwards).alias("later_min")] if later_min else []),
     )
 
 
@@ -84,6 +86,7 @@ def _split_scan(df: DataFrame, key: str, order: Sequence[str], lag: Sequence[str
 
     group = Window.partitionBy("__part", key).orderBy("__idx")
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    backwards = Window.partitionBy("__part", key).orderBy(F.col("__idx").desc()).rowsBetween(Window.unboundedPreceding, -1)
     local = ids.select(
         "*",
         F.row_number().over(group).alias("__rn"),
@@ -91,7 +94,7 @@ def _split_scan(df: DataFrame, key: str, order: Sequence[str], lag: Sequence[str
         F.sum("__flag").over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("__run"),
         *[F.lag(c).over(group).alias(f"__lag_{c}") for c in lag],
         *[F.lead(c).over(group).alias(f"__lead_{c}") for c in lead],
-        *([F.min(later_min).over(group.rowsBetween(1, Window.unboundedFollowing)).alias("__later")]
+        *([F.min(later_min).over(backwards).alias("__later")]
           if later_min else []),
     )
 

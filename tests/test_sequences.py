@@ -32,3 +32,11 @@ def test_scan_matches_windows_with_a_hot_key(spark):
     # The hot key really is split over several partitions.
     ordered = df.repartitionByRange(13, "k", "t", "id")
     assert ordered.where(F.col("k") == 0).select(F.spark_partition_id()).distinct().count() > 3
+
+
+def test_the_later_minimum_reads_the_rows_of_a_key_once(spark):
+    df = spark.range(100).selectExpr("id % 3 AS k", "id AS t", "id AS v")
+    for most in (1000, 10):
+        plan = scan_within_key(df, "k", ["t"], later_min="v", partitions=4, hot_key_rows=most).select("t", "later_min")._jdf.queryExecution().toString()
+        local = [line for line in plan.splitlines() if "Window" in line and "min(v" in line]
+        assert local and not any("RowFrame, 1, unboundedfollowing" in line for line in local)

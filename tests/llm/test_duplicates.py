@@ -148,6 +148,17 @@ def test_copies_behind_an_unlike_representative_are_linked():
         assert set(zip(links["a"], links["b"], strict=True)) == {(1, 4), (2, 3), (2, 5)}
 
 
+def test_a_chain_of_likeness_is_connected(spark, monkeypatch):
+    # Each fingerprint is like its neighbours only; all share one band, whose head is the first.
+    first, second = bytes(128), bytes([1] * 60 + [0] * 68)
+    third = bytes([1] * 60 + [2] * 60 + [0] * 8)
+    rows = [(1, 1, first, [7]), (2, 2, second, [7]), (3, 3, third, [7]), (4, 4, bytes([9] * 128), [7])]
+    for tile in (1000, 1):
+        monkeypatch.setattr(edit_fingerprints, "_TILE", tile)
+        links = edit_fingerprints.near_links(spark.createDataFrame(rows, "node long, first_id long, mark binary, keys array<long>")).collect()
+        assert {frozenset((r["a"], r["b"])) for r in links} == {frozenset((1, 2)), frozenset((2, 3))}
+
+
 def test_every_document_has_the_class_of_its_near_copies(spark, docs, tmp_path):
     a = prose(51, 300)
     rows = [(4, a), (2, a[:700] + prose(53, 30) + a[700:]), (3, prose(52, 300)), (9, a), (5, None), (6, "")]

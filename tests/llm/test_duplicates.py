@@ -159,6 +159,18 @@ def test_a_chain_of_likeness_is_connected(spark, monkeypatch):
         assert {frozenset((r["a"], r["b"])) for r in links} == {frozenset((1, 2)), frozenset((2, 3))}
 
 
+def test_a_large_component_does_not_meet_itself_in_its_band(spark, monkeypatch):
+    monkeypatch.setattr(edit_fingerprints, "_TILE", 10)
+    component = {n: 0 if n < 200 else n for n in range(203)}
+    rows = edit_fingerprints.band_cells(spark.createDataFrame([(7, n, c) for n, c in component.items()], "key long, node long, component long")).collect()
+    cells = {}
+    for row in rows:
+        cells.setdefault(row["cell"], []).append(row["node"])
+    met = {(a, b) for nodes in cells.values() for a in nodes for b in nodes if component[a] < component[b]}
+    assert met == {(a, b) for a in component for b in component if component[a] < component[b]}
+    assert len(rows) < 300  # each of the 200 once, not once for every 10 others
+
+
 def test_every_document_has_the_class_of_its_near_copies(spark, docs, tmp_path):
     a = prose(51, 300)
     rows = [(4, a), (2, a[:700] + prose(53, 30) + a[700:]), (3, prose(52, 300)), (9, a), (5, None), (6, "")]

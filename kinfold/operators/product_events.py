@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.cells import change_cell
@@ -15,13 +15,15 @@ _LINE_SORT = ["l_orderkey", "l_linenumber", "l_shipdate"]
 
 def supplied_lines(lines: DataFrame, orders: DataFrame, max_bytes: int = MAX_PAYLOAD_BYTES) -> DataFrame:
     """``l_partkey, l_suppkey, lines_json``: the ordered lines of each product and supplier; no supplier counts as one."""
-    element = F.struct(change_cell(F.col("l_orderkey").cast("string")).alias("orderIdentifier"),
-                       change_cell(F.to_date("o_orderdate")).alias("orderDate"),
-                       change_cell(F.col("l_linenumber")).alias("lineNumber"),
-                       change_cell(F.to_date("l_shipdate")).alias("shipDate"))
+    def encoded(line: Column) -> Column:
+        return to_compact_json(F.struct(change_cell(line["l_orderkey"].cast("string")).alias("orderIdentifier"),
+                                        change_cell(F.to_date(line["o_orderdate"])).alias("orderDate"),
+                                        change_cell(line["l_linenumber"]).alias("lineNumber"),
+                                        change_cell(F.to_date(line["l_shipdate"])).alias("shipDate")))
+
     dated = lines.where("l_partkey IS NOT NULL").join(orders.select("o_orderkey", "o_orderdate"), F.col("l_orderkey") == F.col("o_orderkey"), "left")
-    children = dated.select(F.struct("l_partkey", "l_suppkey").alias("served"), *_LINE_SORT, to_compact_json(element).alias("line_json"))
-    return nest_children(children, "served", "line_json", _LINE_SORT, max_bytes).select("served.*", "part", F.col("array_json").alias("lines_json"))
+    children = dated.select(F.struct("l_partkey", "l_suppkey").alias("served"), *_LINE_SORT, "o_orderdate")
+    return nest_children(children, "served", encoded, _LINE_SORT, max_bytes, ("o_orderdate",)).select("served.*", "part", F.col("array_json").alias("lines_json"))
 
 
 def product_events(products: DataFrame, suppliers: DataFrame, lines: DataFrame, orders: DataFrame,

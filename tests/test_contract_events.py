@@ -150,6 +150,13 @@ def test_long_relations_are_held_in_small_parts_by_several_tasks(spark, monkeypa
     assert len({r["task"] for r in rows if r["account_id"] == 1}) > 3
 
 
+def test_relations_are_encoded_after_they_were_moved(spark):
+    _, rel, addr = frames(spark, [], [relation(1, 10), relation(1, 9)], [address(10)])
+    nested = contract.nested_relations(rel, addr).select("account_id", "relations_json")
+    above, below = nested._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(account_id", 1)
+    assert "collect_list" in above and "StructsToJson" not in below
+
+
 def test_a_compacted_topic_keeps_every_relation_of_a_large_account(spark):
     accounts = [account(1), account(1, load_date=D2, t1="Another, \"partyRelations\":[ title"), account(2), account(3), account(None)]
     acc, rel, addr = frames(spark, accounts, [relation(1, p % 40) for p in range(50)] + [relation(2, 1), relation(9, 1)], [address(1)])

@@ -115,23 +115,15 @@ def join_party_address(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nest_party_relations(spark: SparkSession, folder: str) -> DataFrame:
-    """Each account's ordered relation elements as one JSON array."""
+    """Each account's ordered relation elements as a JSON array; one too long for a row continues in further rows."""
     _, relations, addresses = _inputs(spark, folder)
-    return _single_arrays(ops.nested_relations(relations, addresses)).select(
-        "account_id", "relation_count", "relations_json")
-
-
-def _single_arrays(nested: DataFrame) -> DataFrame:
-    """One row per account; an array too long for one row is null here and counted all the same."""
-    whole = F.when(F.col("relations_bytes") <= ops.MAX_PAYLOAD_BYTES, F.col("relations_json"))
-    return nested.where("part = 0").withColumn("relations_json", whole)
+    return ops.nested_relations(relations, addresses).select("account_id", "relation_count", "relations_json")
 
 
 def join_account_parties(spark: SparkSession, folder: str) -> DataFrame:
     """Account rows with their nested relations; null (not empty) without relations."""
     accounts, relations, addresses = _inputs(spark, folder)
-    nested = _single_arrays(ops.nested_relations(relations, addresses))
-    return attach_arrays(accounts, nested, "account_id").select(
+    return attach_arrays(accounts, ops.nested_relations(relations, addresses), "account_id").select(
         F.col("account_id").cast("string").alias("event_key"), "load_date", "relation_count", "relations_json")
 
 

@@ -3,10 +3,12 @@
 import datetime as dt
 import json
 import re
+from functools import partial
 
 from pyspark.sql import functions as F
 
 from kinfold.operators import contract, nesting, oversized, topic
+from kinfold.plans import contract as plans
 from kinfold.session import materialize
 from tests.helpers import D2, account, address, frames, payloads, relation, ts
 
@@ -157,6 +159,17 @@ def test_relations_are_encoded_after_they_were_moved(spark):
     assert "collect_list" in above and "StructsToJson" not in below
 
 
+def test_no_part_of_a_long_relation_array_is_dropped(spark, monkeypatch, tmp_path):
+    tables = frames(spark, [account(1), account(2), account(3)], [relation(1, p) for p in range(50)] + [relation(2, 7)], [])
+    for name, df in zip(("accounts", "party_relations", "party_addresses"), tables, strict=True):
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    monkeypatch.setattr(plans.ops, "nested_relations", partial(contract.nested_relations, max_bytes=2000))
+    for rows in (plans.nest_party_relations(spark, str(tmp_path)).where("account_id = 1").collect(),
+                 plans.join_account_parties(spark, str(tmp_path)).where("event_key = '1'").collect()):
+        elements = [e["partyIdentifier"]["newValue"] for r in rows for e in json.loads(r["relations_json"])]
+        assert len(rows) > 3 and {r["relation_count"] for r in rows} == {50} and sorted(elements, key=int) == [str(p) for p in range(50)]
+
+
 def test_a_compacted_topic_keeps_every_relation_of_a_large_account(spark):
     accounts = [account(1), account(1, load_date=D2, t1="Another, \"partyRelations\":[ title"), account(2), account(3), account(None)]
     acc, rel, addr = frames(spark, accounts, [relation(1, p % 40) for p in range(50)] + [relation(2, 1), relation(9, 1)], [address(1)])

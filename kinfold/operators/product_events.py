@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ _LINE_SORT = ["l_orderkey", "l_linenumber", "l_shipdate"]
 
 def supplied_lines(lines: DataFrame, orders: DataFrame, max_bytes: int = MAX_PAYLOAD_BYTES) -> DataFrame:
     """``l_partkey, l_suppkey, lines_json``: the ordered lines of each product and supplier; no supplier counts as one."""
-    def encoded(line: Column) -> Column:
+    def encoded(line: Column | Mapping[str, Column]) -> Column:
         return to_compact_json(F.struct(change_cell(line["l_orderkey"].cast("string")).alias("orderIdentifier"),
                                         change_cell(F.to_date(line["o_orderdate"])).alias("orderDate"),
                                         change_cell(line["l_linenumber"]).alias("lineNumber"),

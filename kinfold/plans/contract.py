@@ -297,7 +297,8 @@ def sink_events_json(spark: SparkSession, folder: str, path: str | None = None)
 def events_by_load_date_folders(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Write events into one folder per load date, then count each folder's events."""
     out = path or new_work_path(spark, "events-by-load-date")
-    write_events(ops.contract_documents(*_inputs(spark, folder)), out, partition_by=("load_date",))
+    # A folder per date needs each task's rows in that order; they are sorted before their payloads are encoded.
+    write_events(ops.contract_documents(*_inputs(spark, folder), sorted_by=("load_date",)), out, partition_by=("load_date",))
     written = spark.read.text(out)  # partition discovery restores load_date
     key = json_lines.event_key_of(F.col("value"))
     return written.groupBy(F.col("load_date").cast("date").alias("load_date")).agg(

@@ -159,6 +159,13 @@ def test_relations_are_encoded_after_they_were_moved(spark):
     assert "collect_list" in above and "StructsToJson" not in below
 
 
+def test_relations_are_encoded_after_events_were_joined_and_sorted(spark):
+    docs = contract.contract_documents(*frames(spark, [account(1, load_date=D2), account(2), account(1)], [relation(1, 9)], [address(9)]),
+                                       sorted_by=("load_date",))
+    above, below = docs.select("load_date", "payload_json")._jdf.queryExecution().executedPlan().toString().split("Sort [load_date", 1)
+    assert "array_join" in above and "array_join" not in below and "Join [account_id" in below
+
+
 def test_no_part_of_a_long_relation_array_is_dropped(spark, monkeypatch, tmp_path):
     tables = frames(spark, [account(1), account(2), account(3)], [relation(1, p) for p in range(50)] + [relation(2, 7)], [])
     for name, df in zip(("accounts", "party_relations", "party_addresses"), tables, strict=True):

@@ -306,16 +306,20 @@ def events_by_load_date_folders(spark: SparkSession, folder: str, path: str | No
 
 
 def json_roundtrip_check(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Events before writing versus events read back; lists unmatched copies (none when correct)."""
+    """Events before writing versus events read back; lists unmatched copies (none when correct).
+
+    Only digests of the payloads are shuffled.
+    """
     from kinfold.operators.topic import multiset_difference
     from kinfold.sources.events_json import parse_event_payloads
 
     out = path or new_work_path(spark, "roundtrip")
     docs = ops.contract_documents(*_inputs(spark, folder))
     write_events(docs, out)
-    before = docs.select("event_key", "payload_json")
-    after = parse_event_payloads(json_lines.read_lines(spark, out), "value")
-    diff = multiset_difference(before, after, ["event_key"], "payload_json", ("written", "read"))
+    digest = F.sha2("payload_json", 256).alias("digest")
+    before = docs.select("event_key", digest)
+    after = parse_event_payloads(json_lines.read_lines(spark, out), "value").select("event_key", digest)
+    diff = multiset_difference(before, after, ["event_key"], "digest", ("written", "read"))
     return diff.select("side", F.explode(F.array_repeat("event_key", F.col("copies").cast("int"))).alias("event_key"))
 
 

@@ -166,6 +166,16 @@ def test_relations_are_encoded_after_events_were_joined_and_sorted(spark):
     assert "array_join" in above and "array_join" not in below and "Join [account_id" in below
 
 
+def test_written_events_are_compared_by_digest(spark, tmp_path):
+    tables = frames(spark, [account(1), account(1), account(None)], [relation(1, 9)], [address(9)])
+    for name, df in zip(("accounts", "party_relations", "party_addresses"), tables, strict=True):
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = plans.json_roundtrip_check(spark, str(tmp_path))
+    assert found.count() == 0
+    below = found._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(event_key", 1)[1]
+    assert "sha2(" in below
+
+
 def test_no_part_of_a_long_relation_array_is_dropped(spark, monkeypatch, tmp_path):
     tables = frames(spark, [account(1), account(2), account(3)], [relation(1, p) for p in range(50)] + [relation(2, 7)], [])
     for name, df in zip(("accounts", "party_relations", "party_addresses"), tables, strict=True):
